@@ -123,3 +123,18 @@ def triples(cols: list[str]):
 
 
 SQRT_2PI = math.sqrt(2 * math.pi)
+
+
+def seeded_uniform(seed: int, *cols: Column | str, salt: int = 0) -> Column:
+    """Uniform draw in [0, 1) from a seed and row-key columns.
+
+    A hash of the key, not a generator state, so the draw does not depend on
+    partitioning or row order.
+    """
+    h = F.xxhash64(F.lit(seed), F.lit(salt), *[col(c) for c in cols])
+    return h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
+
+
+def draw_integer(lo: Column, hi: Column, u: Column) -> Column:
+    """Whole number in [lo, hi] chosen by the uniform draw u; null when the range is empty."""
+    return F.when(hi >= lo, lo + F.floor(u * (hi - lo + 1)))
