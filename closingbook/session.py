@@ -59,3 +59,18 @@ def job_path(spark: SparkSession, name: str, fresh: bool = False) -> str:
     base = work_dir(spark)
     suffix = f"-{uuid.uuid4().hex[:12]}" if fresh else ""
     return f"{base}/{name}{suffix}"
+
+
+def ship_code_to_workers() -> None:
+    """Serialise this package's functions by value for Python tasks.
+
+    Local and ad hoc clusters then need no installed copy of the package on the
+    workers; an installed package works the same way.
+    """
+    import closingbook
+    from pyspark import cloudpickle
+
+    try:
+        cloudpickle.register_pickle_by_value(closingbook)
+    except ValueError:
+        pass

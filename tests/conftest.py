@@ -26,6 +26,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .appName("closingbook-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", scratch)
