@@ -13,7 +13,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NULL_DOUBLE = F.lit(None).cast("double")
+def null_double() -> Column:
+    """A typed null double literal."""
+    return F.lit(None).cast("double")
 
 
 def col(c: Column | str) -> Column:
@@ -25,10 +27,10 @@ def safe_div(num: Column | str | float, den: Column | str | float,
     """num/den; null operands give null, 0/0 gives null, x/0 gives ``over_zero``."""
     n = num if isinstance(num, Column) else (F.lit(num) if not isinstance(num, str) else F.col(num))
     d = den if isinstance(den, Column) else (F.lit(den) if not isinstance(den, str) else F.col(den))
-    zero_case = F.when(n == 0, NULL_DOUBLE).otherwise(
-        F.lit(over_zero).cast("double") if over_zero is not None else NULL_DOUBLE)
+    zero_case = F.when(n == 0, null_double()).otherwise(
+        F.lit(over_zero).cast("double") if over_zero is not None else null_double())
     return (
-        F.when(n.isNull() | d.isNull(), NULL_DOUBLE)
+        F.when(n.isNull() | d.isNull(), null_double())
         .when(d == 0, zero_case)
         .otherwise(F.try_divide(n.cast("double"), d.cast("double")))
     )
@@ -36,7 +38,7 @@ def safe_div(num: Column | str | float, den: Column | str | float,
 
 def div_or_null(num: Column, den: Column) -> Column:
     """num/den, null when den is 0 or either is null."""
-    return F.when(den == 0, NULL_DOUBLE).otherwise(F.try_divide(num.cast("double"), den.cast("double")))
+    return F.when(den == 0, null_double()).otherwise(F.try_divide(num.cast("double"), den.cast("double")))
 
 
 def median_of_three(a: Column, b: Column, c: Column) -> Column:

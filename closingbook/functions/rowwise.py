@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from closingbook.functions.arith import (
-    NULL_DOUBLE,
+    null_double,
     median_of_three,
     moments_from_central,
     pairs,
@@ -49,7 +49,7 @@ def subtract_features(pairs_: list[tuple[str, str]]) -> dict[str, Column]:
 def book_features() -> dict[str, Column]:
     bid, ask = C("bid_size"), C("ask_size")
     harmonic = (
-        F.when(bid.isNull() | ask.isNull(), NULL_DOUBLE)
+        F.when(bid.isNull() | ask.isNull(), null_double())
         .when((bid == 0) | (ask == 0), F.lit(0.0))
         .otherwise(safe_div(F.lit(2.0), safe_div(F.lit(1.0), bid) + safe_div(F.lit(1.0), ask)))
     )
@@ -82,7 +82,7 @@ def micro_price() -> Column:
     """Each best price weighted by the opposite size; null when sizes sum to 0."""
     den = C("bid_size") + C("ask_size")
     num = C("bid_price") * C("ask_size") + C("ask_price") * C("bid_size")
-    return F.when(den == 0, NULL_DOUBLE).otherwise(F.try_divide(num, den))
+    return F.when(den == 0, null_double()).otherwise(F.try_divide(num, den))
 
 
 def notional_features() -> dict[str, Column]:
@@ -126,7 +126,7 @@ def triplet_imbalance(cols: list[str]) -> dict[str, Column]:
         mid = median_of_three(C(a), C(b), C(c))
         any_null = C(a).isNull() | C(b).isNull() | C(c).isNull()
         out[f"{a}_{b}_{c}_imb2"] = (
-            F.when(any_null | (mid == mn), NULL_DOUBLE)
+            F.when(any_null | (mid == mn), null_double())
             .otherwise(F.try_divide(mx - mid, mid - mn))
         )
     return out
@@ -144,7 +144,7 @@ def triplet_imbalance_skipna(cols: list[str] = PRICE_COLUMNS) -> dict[str, Colum
         s = F.coalesce(C(a), F.lit(0.0)) + F.coalesce(C(b), F.lit(0.0)) + F.coalesce(C(c), F.lit(0.0))
         md = s - mn - mx
         out[f"{a}_{b}_{c}_imb2"] = (
-            F.when(mx.isNull() | (md - mn == 0), NULL_DOUBLE)
+            F.when(mx.isNull() | (md - mn == 0), null_double())
             .otherwise(F.try_divide(mx - md, md - mn))
         )
     return out

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closingbook.functions.arith import NULL_DOUBLE, draw_integer, seeded_uniform
+from closingbook.functions.arith import null_double, draw_integer, seeded_uniform
 from closingbook.spec import AUCTION, PanelSpec
 
 C = F.col

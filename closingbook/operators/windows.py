@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closingbook.functions.arith import NULL_DOUBLE, safe_div
+from closingbook.functions.arith import null_double, safe_div
 from closingbook.spec import AUCTION, PanelSpec
 
 C = F.col
@@ -78,8 +78,8 @@ def diff_k(df: DataFrame, cols: list[str], shifts: list[int], spec: PanelSpec =
 def relative_change(x: Column, prev: Column) -> Column:
     """x/prev − 1; earlier 0 gives null when x is 0, else 0."""
     return (
-        F.when(x.isNull() | prev.isNull(), NULL_DOUBLE)
-        .when(prev == 0, F.when(x == 0, NULL_DOUBLE).otherwise(F.lit(0.0)))
+        F.when(x.isNull() | prev.isNull(), null_double())
+        .when(prev == 0, F.when(x == 0, null_double()).otherwise(F.lit(0.0)))
         .otherwise(F.try_divide(x.cast("double"), prev.cast("double")) - 1)
     )
 
@@ -175,7 +175,7 @@ def rolling_std_padded(df: DataFrame, cols: list[str], windows: list[int], spec:
             total_mean = (n * m1 + pad * first) / w
             pooled = (n * (v1 + F.pow(m1 - total_mean, 2)) + pad * F.pow(first - total_mean, 2)) / w
             bad = (nn < n) | ((pad > 0) & first.isNull())
-            out[template.format(c=c, w=w)] = F.when(bad, NULL_DOUBLE).otherwise(
+            out[template.format(c=c, w=w)] = F.when(bad, null_double()).otherwise(
                 F.sqrt(F.greatest(pooled, F.lit(0.0))))
     return df.withColumns(out)
 

@@ -91,3 +91,17 @@ SCHEMAS = {
     "index_weights": INDEX_WEIGHTS,
     "monthly_demand": MONTHLY_DEMAND,
 }
+
+_SIMPLE_TYPES = {
+    "string": StringType(), "bigint": LongType(), "int": IntegerType(), "double": DoubleType(),
+    "timestamp": TimestampType(), "boolean": BooleanType(), "date": DateType(),
+}
+
+
+def simple_schema(ddl: str) -> StructType:
+    """StructType from 'name type, ...' with scalar types, parsed without a Spark session."""
+    fields = []
+    for part in ddl.split(","):
+        name, typ = part.split()
+        fields.append(StructField(name, _SIMPLE_TYPES[typ]))
+    return StructType(fields)

@@ -21,8 +21,8 @@ GRID_LAST = 540
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``{root}/{name}.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Read ``{root}/{name}.parquet`` (or its parts ``{name}-*.parquet``) with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}{{,-*}}.parquet")
 
 
 def nan_to_null(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
