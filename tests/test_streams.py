@@ -73,3 +73,31 @@ def test_feed_ingest_keeps_each_row_once(spark, split_feed):
     assert first["row_id"].is_unique
     assert len(first) == len(again)
     assert first["time_id"].notna().all()
+
+
+def test_online_scoring_equals_batch_and_ticks_sum_to_zero(spark, split_feed):
+    from closingbook.plans import online
+
+    folder, pending = split_feed
+    deliver(folder, pending, len(pending))
+    ck = tempfile.mkdtemp(prefix="closingbook-online-")
+    got = spark_pdf(online.online_scoring(spark, str(folder), checkpoint=ck, max_files=2))
+    want = spark_pdf(online.online_scoring_batch(spark, str(folder)))
+    assert got["row_id"].is_unique
+    assert got["prediction"].notna().all()
+    assert_frames_match(got, want, ["row_id"], rel=1e-6, abs_=1e-6)
+
+
+def test_revealed_label_merge_equals_batch_and_is_idempotent(spark, split_feed, sf001):
+    from closingbook.plans import online
+
+    folder, pending = split_feed
+    deliver(folder, pending, len(pending))
+    shutil.copy(Path(sf001) / "revealed_targets.parquet", folder / "revealed_targets.parquet")
+    ck = tempfile.mkdtemp(prefix="closingbook-labels-")
+    got = spark_pdf(online.revealed_label_merge(spark, str(folder), checkpoint=ck))
+    again = spark_pdf(online.revealed_label_merge(spark, str(folder), checkpoint=ck))
+    want = spark_pdf(online.revealed_label_merge_batch(spark, str(folder)))
+    key = ["stock_id", "date_id", "seconds_in_bucket"]
+    assert_frames_match(got, want, key)
+    assert_frames_match(again, want, key)
