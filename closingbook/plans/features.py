@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from closingbook.functions import rowwise
 from closingbook.operators import windows as win
-from closingbook.operators.joins import asof_second_grid, attach_entity_stats, entity_stats
+from closingbook.operators.joins import asof_second_grid, with_entity_stats
 from closingbook.operators.joins import volume_regime as volume_regime_op
 from closingbook.plans.common import KEY, key_and, panel, with_weights
 from closingbook.sources.schemas import PRICE_COLUMNS
@@ -135,8 +135,7 @@ def entity_weight_join(spark: SparkSession, root: str) -> DataFrame:
 
 
 def entity_stats_join(spark: SparkSession, root: str) -> DataFrame:
-    p = panel(spark, root)
-    df = attach_entity_stats(p, entity_stats(p))
+    df = with_entity_stats(panel(spark, root))
     return key_and(df, ["global_median_size", "global_std_size", "global_ptp_size",
                         "global_median_price", "global_std_price", "global_ptp_price"])
 

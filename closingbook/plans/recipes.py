@@ -14,7 +14,7 @@ from closingbook.functions import rowwise
 from closingbook.functions.arith import safe_div
 from closingbook.operators import imputation, scaling
 from closingbook.operators import windows as win
-from closingbook.operators.joins import attach_entity_stats, entity_stats
+from closingbook.operators.joins import with_entity_stats
 from closingbook.operators.joins import volume_regime as add_volume_regime
 from closingbook.plans.common import KEY, fit_cutoff_day, panel, with_weights
 from closingbook.plans.features import (
@@ -56,8 +56,7 @@ def imbalance_features(df: DataFrame) -> DataFrame:
 def imbalance_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """Book, spread, pair, triplet, moment, lag, return, rolling, clock and per-stock features."""
     p = with_weights(spark, root, panel(spark, root))
-    df = imbalance_features(p)
-    return attach_entity_stats(df, entity_stats(p)).drop("row_id", "published_at", "time_id")
+    return with_entity_stats(imbalance_features(p)).drop("row_id", "published_at", "time_id")
 
 
 def volume_feature_table(spark: SparkSession, root: str) -> DataFrame:
