@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -147,21 +146,60 @@ def minute_grid(rows: DataFrame, value_cols: list[str], step: int = 60,
         *spec.key, *value_cols, F.coalesce(C("present"), F.lit(False)).alias("present"))
 
 
-def cubic_fill_session(pdf: pd.DataFrame) -> pd.DataFrame:
-    """One session: least-squares cubic of wap on the second, filling the 55-tick grid."""
-    ticks = np.arange(0, 541, 10)
-    obs = pdf.dropna(subset=["wap"])
-    out = pd.DataFrame({"stock_id": pdf["stock_id"].iloc[0], "date_id": pdf["date_id"].iloc[0],
-                        "seconds_in_bucket": ticks.astype("int32")})
-    if len(obs) < 4:
-        out["wap"] = np.nan
-        out["source"] = None
-        return out
-    # Centre and scale time so the normal equations stay well conditioned.
-    u = (obs["seconds_in_bucket"].to_numpy(dtype=float) - 270.0) / 270.0
-    coef = np.polynomial.polynomial.polyfit(u, obs["wap"].to_numpy(dtype=float), 3)
-    fitted = np.polynomial.polynomial.polyval((ticks - 270.0) / 270.0, coef)
-    seen = dict(zip(obs["seconds_in_bucket"].astype(int), obs["wap"].astype(float)))
-    out["wap"] = [seen.get(int(t), f) for t, f in zip(ticks, fitted)]
-    out["source"] = ["observed" if int(t) in seen else "spline" for t in ticks]
-    return out
+def solve_spd(a: list[list[Column]], b: list[Column]) -> list[Column]:
+    """Solve a small symmetric positive-definite system A·x = b written as column expressions
+    (Cholesky factorisation, then forward and back substitution). A singular system gives nulls."""
+    n = len(b)
+    low = [[None] * n for _ in range(n)]
+    for i in range(n):
+        for j in range(i + 1):
+            acc = a[i][j]
+            for k in range(j):
+                acc = acc - low[i][k] * low[j][k]
+            low[i][j] = F.sqrt(acc) if i == j else F.try_divide(acc, low[j][j])
+    y = [None] * n
+    for i in range(n):
+        acc = b[i]
+        for k in range(i):
+            acc = acc - low[i][k] * y[k]
+        y[i] = F.try_divide(acc, low[i][i])
+    x = [None] * n
+    for i in reversed(range(n)):
+        acc = y[i]
+        for k in range(i + 1, n):
+            acc = acc - low[k][i] * x[k]
+        x[i] = F.try_divide(acc, low[i][i])
+    return x
+
+
+def cubic_fill(rows: DataFrame, value: str = "wap", spec: PanelSpec = AUCTION,
+               last_tick: int = 540, step: int = 10, centre: float = 270.0) -> DataFrame:
+    """Each session's full tick grid, gaps filled by a least-squares cubic of its observed values.
+
+    One aggregate per session collects the sums of the normal equations on centred,
+    scaled time (well conditioned) and the session's observed values (at most one per
+    tick); the 4×4 system is solved in column expressions and the grid is exploded
+    from the same row, so the input is read once and never joined back.
+    Sessions with fewer than four observed values get nulls.
+    """
+    seen = C(value).isNotNull()
+    u = (C(spec.tick) - centre) / centre
+    sums = rows.groupBy(spec.entity, spec.session).agg(
+        F.count(value).alias("_n"),
+        *[F.sum(F.when(seen, F.pow(u, k))).alias(f"_u{k}") for k in range(1, 7)],
+        *[F.sum(F.when(seen, F.pow(u, k) * C(value))).alias(f"_y{k}") for k in range(4)],
+        F.map_from_entries(F.collect_list(F.when(seen, F.struct(C(spec.tick), C(value))))).alias("_obs"))
+    moment = [C("_n").cast("double")] + [C(f"_u{k}") for k in range(1, 7)]
+    a = [[moment[i + j] for j in range(4)] for i in range(4)]
+    coef = solve_spd(a, [C(f"_y{k}") for k in range(4)])
+    fitted = sums.select(spec.entity, spec.session, "_n", "_obs", *[c.alias(f"_c{k}") for k, c in enumerate(coef)])
+    grid = fitted.withColumn(spec.tick, F.explode(F.sequence(F.lit(0), F.lit(last_tick), F.lit(step))))
+    ug = (C(spec.tick) - centre) / centre
+    curve = C("_c0") + C("_c1") * ug + C("_c2") * ug * ug + C("_c3") * ug * ug * ug
+    observed = F.element_at(C("_obs"), C(spec.tick))
+    enough = C("_n") >= 4
+    return grid.select(
+        *spec.key,
+        F.when(~enough, F.lit(None).cast("double")).otherwise(F.coalesce(observed, curve)).alias(value),
+        F.when(~enough, F.lit(None).cast("string"))
+        .when(observed.isNotNull(), F.lit("observed")).otherwise(F.lit("spline")).alias("source"))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from closingbook.operators import imputation
 from closingbook.plans.common import KEY, key_and, panel
-from closingbook.session import ship_code_to_workers
 from closingbook.sources.tables import feed_rows, first_published, nan_to_null, read_table
 
 C = F.col
@@ -43,17 +42,10 @@ def resample_grid(spark: SparkSession, root: str) -> DataFrame:
     return imputation.minute_grid(rows, ["wap", "imbalance_size"], 60)
 
 
-SPLINE_SCHEMA = "stock_id bigint, date_id int, seconds_in_bucket int, wap double, source string"
-
-
 def interpolate_spline(spark: SparkSession, root: str) -> DataFrame:
-    """Each stock-day's 55 ticks, gaps filled by a least-squares cubic of its observed wap.
-
-    Sessions are at most 55 rows, so each group handed to pandas is small and bounded.
-    """
-    ship_code_to_workers()
+    """Each stock-day's 55 ticks, gaps filled by a least-squares cubic of its observed wap."""
     p = panel(spark, root).select("stock_id", "date_id", "seconds_in_bucket", "wap")
-    return p.groupBy("stock_id", "date_id").applyInPandas(imputation.cubic_fill_session, SPLINE_SCHEMA)
+    return imputation.cubic_fill(p, "wap")
 
 
 def one_hot_encode(spark: SparkSession, root: str) -> DataFrame:
