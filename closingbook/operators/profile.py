@@ -154,34 +154,43 @@ def normal_qq(df: DataFrame, col: str, points: int = 100) -> DataFrame:
 
 
 def correlation_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Pearson r for every ordered pair on pairwise-complete rows.
+    """Pearson r for every ordered pair on pairwise-complete rows, from one aggregate.
 
-    Each row emits one (a, b) entry per unordered pair; a keyed aggregate with a
-    map-side phase reduces them to one state per pair, so the work per row is the
-    same as one very wide aggregate without its code-size limits.
+    Rows are grouped by which columns they have (a null pattern; few in practice),
+    with sums, cross-products, minima and maxima of the columns centred on their
+    means. A pair's statistics add up the patterns holding both columns, so every
+    pair is pairwise-complete without revisiting the rows. Only these moment sums
+    reach the driver.
     """
-    pairs_ = list(itertools.combinations_with_replacement(cols, 2))
-    entries = F.array(*[
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                 C(a).cast("double").alias("x"), C(b).cast("double").alias("y"))
-        for a, b in pairs_])
-    long = df.select(F.explode(entries).alias("_e")).select("_e.*") \
-        .filter(C("x").isNotNull() & C("y").isNotNull())
-    stats = long.groupBy("col_a", "col_b").agg(
-        F.count(F.lit(1)).alias("n"), F.covar_pop("x", "y").alias("cv"),
-        F.var_pop("x").alias("va"), F.var_pop("y").alias("vb"))
-    ok = (C("n") >= 2) & (C("va") > 0) & (C("vb") > 0)
-    r = F.when(ok, F.when(C("col_a") == C("col_b"), F.lit(1.0)).otherwise(
-        C("cv") / F.sqrt(C("va") * C("vb"))))
-    upper = stats.select("col_a", "col_b", "n", r.alias("r"))
-    mirrored = upper.filter(C("col_a") != C("col_b")).select(
-        C("col_b").alias("col_a"), C("col_a").alias("col_b"), "n", "r")
-    found = upper.unionByName(mirrored)
-    # Pairs with no complete row still appear, with n = 0 and a null r.
     spark = df.sparkSession
-    every = spark.createDataFrame([(a, b) for a in cols for b in cols], "col_a string, col_b string")
-    return every.join(found, ["col_a", "col_b"], "left").select(
-        "col_a", "col_b", F.coalesce(C("n"), F.lit(0)).cast("bigint").alias("n"), "r")
+    k = len(cols)
+    centres = df.agg(*[F.avg(C(c).cast("double")).alias(c) for c in cols]).first()
+    x = [C(c).cast("double") - F.lit(centres[c] or 0.0) for c in cols]
+    pattern = sum((F.when(C(c).isNotNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(cols)), F.lit(0))
+    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs += [F.sum(x[i]).alias(f"s{i}") for i in range(k)]
+    aggs += [F.min(x[i]).alias(f"lo{i}") for i in range(k)] + [F.max(x[i]).alias(f"hi{i}") for i in range(k)]
+    aggs += [F.sum(x[i] * x[j]).alias(f"p{i}_{j}") for i in range(k) for j in range(i, k)]
+    groups = df.groupBy(pattern.alias("pattern")).agg(*aggs).collect()
+    rows = []
+    for i in range(k):
+        for j in range(k):
+            a, b = min(i, j), max(i, j)
+            hit = [g for g in groups if (g["pattern"] >> i) & 1 and (g["pattern"] >> j) & 1]
+            n = sum(g["n"] for g in hit)
+            r = None
+            if n >= 2:
+                sa, sb = sum(g[f"s{i}"] for g in hit), sum(g[f"s{j}"] for g in hit)
+                saa, sbb = sum(g[f"p{i}_{i}"] for g in hit), sum(g[f"p{j}_{j}"] for g in hit)
+                sab = sum(g[f"p{a}_{b}"] for g in hit)
+                const_a = min(g[f"lo{i}"] for g in hit) == max(g[f"hi{i}"] for g in hit)
+                const_b = min(g[f"lo{j}"] for g in hit) == max(g[f"hi{j}"] for g in hit)
+                if not (const_a or const_b):
+                    va, vb = n * saa - sa * sa, n * sbb - sb * sb
+                    if va > 0 and vb > 0:
+                        r = 1.0 if i == j else max(-1.0, min(1.0, (n * sab - sa * sb) / math.sqrt(va * vb)))
+            rows.append((cols[i], cols[j], n, r))
+    return spark.createDataFrame(rows, "col_a string, col_b string, n bigint, r double")
 
 
 def prune_correlated(pairs: DataFrame, cols: list[str], threshold: float = 0.99) -> DataFrame:
