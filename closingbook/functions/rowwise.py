@@ -166,8 +166,12 @@ def row_moment_stages(groups: dict[str, list[str]]) -> tuple[dict[str, Column],
         n = C(f"_n_{g}")
         mean = C(f"all_{g}_mean")
 
+        dev = {c: C(c) - mean for c in cols}
+        # Powers by multiplication: exact for squares and much cheaper than pow().
+        powers = {2: lambda d: d * d, 3: lambda d: d * d * d, 4: lambda d: (d * d) * (d * d)}
+
         def central(k):
-            return sum((F.coalesce(F.pow(C(c) - mean, k), F.lit(0.0)) for c in cols), F.lit(0.0)) / n
+            return sum((F.coalesce(powers[k](dev[c]), F.lit(0.0)) for c in cols), F.lit(0.0)) / n
 
         m = moments_from_central(n, central(2), central(3), central(4))
         stage2[f"all_{g}_std"] = F.sqrt(m["var"])

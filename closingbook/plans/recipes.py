@@ -14,12 +14,11 @@ from closingbook.functions import rowwise
 from closingbook.functions.arith import safe_div
 from closingbook.operators import imputation, scaling
 from closingbook.operators import windows as win
-from closingbook.operators.joins import with_entity_stats
 from closingbook.operators.joins import volume_regime as add_volume_regime
 from closingbook.plans.common import KEY, fit_cutoff_day, panel, with_weights
 from closingbook.plans.features import (
     DIFF_ENTITY_COLS, LAG_ENTITY_COLS, MOMENT_GROUPS, PCT_COLS, ROLLING_DIFF_COLS, TRIPLET_PRICES,
-    TRIPLET_SIZES, add_change_gaps, add_momentum, add_row_moments,
+    TRIPLET_SIZES, add_row_moments,
 )
 from closingbook.plans.sequences import MAX_STEPS, left_pad
 from closingbook.sources.schemas import PRICE_COLUMNS
@@ -30,33 +29,78 @@ C = F.col
 
 
 def imbalance_features(df: DataFrame) -> DataFrame:
-    """The ~160-column imbalance recipe over a panel that already carries ``stock_weights``."""
+    """The ~160-column imbalance recipe over a panel that already carries ``stock_weights``.
+
+    Three stages: row-wise families; every window value that needs only row-wise
+    inputs (lags, running fills, k-row differences, per-stock statistics) in one
+    Window node; then what builds on those (returns, momentum, rolling statistics of
+    differences) in a second. Both share the stock partitioning and order.
+    """
     book = rowwise.book_features()
     spread = rowwise.spread_features()
     pair_imb = {k: v for k, v in rowwise.pairwise_features(PRICE_COLUMNS).items() if k.endswith("_imb")}
     trip = {**rowwise.triplet_imbalance(TRIPLET_PRICES), **rowwise.triplet_imbalance(TRIPLET_SIZES)}
-    df = df.withColumns({**book, **spread, **pair_imb, **trip,
+    clock = {k: v for k, v in rowwise.clock_features().items() if k != "running_second"}
+    df = df.withColumns({**book, **spread, **pair_imb, **trip, **clock,
                          "weighted_wap": C("stock_weights") * C("wap"),
                          "micro_price": rowwise.micro_price()})
     df = add_row_moments(df, MOMENT_GROUPS)
+
     w = AUCTION.entity_window()
-    df = df.withColumn("mid_price_movement", F.coalesce(
-        F.signum(C("mid_price") - F.lag("mid_price", 5).over(w)), F.lit(0.0)))
-    df = df.withColumn("mid_price*volume", C("mid_price_movement") * C("volume"))
-    df = add_momentum(df)
-    df = win.lag_values(df, LAG_ENTITY_COLS, [1, 3, 5, 10], scope="entity", template="{c}_shift_{k}")
-    df = win.pct_change(df, PCT_COLS, [1, 3, 5, 10])
-    df = win.diff_k(df, DIFF_ENTITY_COLS, [1, 3, 5, 10])
-    df = add_change_gaps(df)
-    df = win.rolling_diff_stats(df, ROLLING_DIFF_COLS, [3, 5, 10])
-    df = df.withColumns({k: v for k, v in rowwise.clock_features().items() if k != "running_second"})
-    return df
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    # Median needs an unordered window; it shares the stock partitioning, so no extra shuffle.
+    whole = Window.partitionBy(AUCTION.entity)
+    lagged = {}
+    for c in LAG_ENTITY_COLS:
+        for k in (1, 3, 5, 10):
+            lagged[f"{c}_shift_{k}"] = F.lag(c, k).over(w)
+    for c in DIFF_ENTITY_COLS:
+        for k in (1, 3, 5, 10):
+            lagged[f"{c}_diff_{k}"] = C(c) - F.lag(c, k).over(w)
+    for k in (3, 5, 10):
+        lagged[f"price_change_diff_{k}"] = (C("bid_price") - F.lag("bid_price", k).over(w)) - (
+            C("ask_price") - F.lag("ask_price", k).over(w))
+        lagged[f"size_change_diff_{k}"] = (C("bid_size") - F.lag("bid_size", k).over(w)) - (
+            C("ask_size") - F.lag("ask_size", k).over(w))
+    lagged.update({f"_ff_{c}": F.last(c, ignorenulls=True).over(upto) for c in PCT_COLS})
+    lagged["_ff_wwap"] = F.last("weighted_wap", ignorenulls=True).over(upto)
+    lagged["_mid_lag5"] = F.lag("mid_price", 5).over(w)
+    lagged["_imb_lag1"] = F.lag("imbalance_size", 1).over(w)
+    lagged["_spread_lag1"] = F.lag("price_spread", 1).over(w)
+    lagged.update({
+        "global_median_size": F.median("bid_size").over(whole) + F.median("ask_size").over(whole),
+        "global_std_size": F.stddev_samp("bid_size").over(whole) + F.stddev_samp("ask_size").over(whole),
+        "global_ptp_size": F.max("bid_size").over(whole) - F.min("bid_size").over(whole),
+        "global_median_price": F.median("bid_price").over(whole) + F.median("ask_price").over(whole),
+        "global_std_price": F.stddev_samp("bid_price").over(whole) + F.stddev_samp("ask_price").over(whole),
+        "global_ptp_price": F.max("bid_price").over(whole) - F.min("ask_price").over(whole),
+    })
+    df = df.withColumns(lagged)
+
+    built = {
+        "mid_price_movement": F.coalesce(F.signum(C("mid_price") - C("_mid_lag5")), F.lit(0.0)),
+        "wap_momentum": win.relative_change(C("_ff_wwap"), F.lag("_ff_wwap", 6).over(w)),
+        "imbalance_momentum": safe_div(C("imbalance_size") - C("_imb_lag1"), C("matched_size")),
+        "spread_intensity": C("price_spread") - C("_spread_lag1"),
+    }
+    for c in PCT_COLS:
+        for k in (1, 3, 5, 10):
+            built[f"{c}_ret_{k}"] = win.relative_change(C(f"_ff_{c}"), F.lag(f"_ff_{c}", k).over(w))
+    for size in (3, 5, 10):
+        frame = w.rowsBetween(1 - size, 0)
+        for c in ROLLING_DIFF_COLS:
+            d = C(f"{c}_diff_{size}")
+            full = F.count(d).over(frame) == size
+            built[f"rolling_diff_{c}_{size}"] = F.when(full, F.avg(d).over(frame))
+            built[f"rolling_std_diff_{c}_{size}"] = F.when(full, F.stddev_samp(d).over(frame))
+    df = df.withColumns(built).withColumn("mid_price*volume", C("mid_price_movement") * C("volume"))
+    return df.drop("_ff_wwap", "_mid_lag5", "_imb_lag1", "_spread_lag1", *[f"_ff_{c}" for c in PCT_COLS])
 
 
 def imbalance_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """Book, spread, pair, triplet, moment, lag, return, rolling, clock and per-stock features."""
     p = with_weights(spark, root, panel(spark, root))
-    return with_entity_stats(imbalance_features(p)).drop("row_id", "published_at", "time_id")
+    return imbalance_features(p).drop("row_id", "published_at", "time_id")
 
 
 def volume_feature_table(spark: SparkSession, root: str) -> DataFrame:
