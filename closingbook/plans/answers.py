@@ -85,8 +85,8 @@ def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
 def submission_file(spark: SparkSession, root: str) -> DataFrame:
     """Write the cleaned answers as a headed CSV folder, read it back and check it."""
     answers = clean_template(spark, root).select("row_id", "target")
-    path = job_path(spark, "submission_file")
-    answers.write.mode("overwrite").option("header", True).csv(path)
+    path = job_path(spark, "submission_file", fresh=True)
+    answers.write.option("header", True).csv(path)
     back = spark.read.schema("row_id string, target double").option("header", True).csv(path)
     fingerprint = [F.count(F.lit(1)), F.sum(F.xxhash64("row_id", "target").bitwiseAND(F.lit(0xFFFFFFF)))]
     if answers.agg(*fingerprint).first() != back.agg(*fingerprint).first():

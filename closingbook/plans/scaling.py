@@ -65,8 +65,8 @@ def fit_replay_transform(spark: SparkSession, root: str) -> DataFrame:
     pipeline = Pipeline(stages=[MedianFill(inputCols=REPLAY_COLS),
                                 PopulationStandardScale(inputCols=REPLAY_COLS)])
     fitted = pipeline.fit(history)
-    path = job_path(spark, "fit_replay_transform/model")
-    fitted.write().overwrite().save(path)
+    path = job_path(spark, "fit_replay_transform/model", fresh=True)
+    fitted.write().save(path)
     replay = PipelineModel.load(path)
     feed = feed_rows(read_table(spark, root, "feed_ticks"))
     return replay.transform(feed).select("row_id", *REPLAY_COLS)
