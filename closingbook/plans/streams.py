@@ -131,13 +131,13 @@ def running_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keyed_feed_job(spark: SparkSession, root: str, kind: str, job: str, history: DataFrame | None,
-                   checkpoint: str | None, max_files: int | None) -> DataFrame:
+                   checkpoint: str | None, max_files: int | None, expire_after_day: bool = False) -> DataFrame:
     ship_code_to_workers()
     ck, out = io.stream_paths(spark, job, root, checkpoint)
     stream = io.table_stream(spark, root, "feed_ticks", max_files)
     if history is not None:
         stream = stream.join(history, "stock_id", "left")
-    features = apply_state(stream, kind)
+    features = apply_state(stream, kind, expire_after_day)
     io.run_to_end(features, ck, io.epoch_writer(out))
     result = io.read_epochs(spark, out, simple_schema(output_schema(kind)))
     return result.filter(C("status") == "kept").select(*FEED_OUT, *KINDS[kind][1])
@@ -157,7 +157,8 @@ def stream_running_features(spark: SparkSession, root: str, checkpoint: str | No
 
 def stream_session_features(spark: SparkSession, root: str, checkpoint: str | None = None,
                             max_files: int | None = None) -> DataFrame:
-    return keyed_feed_job(spark, root, "session", "stream_session_features", None, checkpoint, max_files)
+    return keyed_feed_job(spark, root, "session", "stream_session_features", None, checkpoint, max_files,
+                          expire_after_day=True)
 
 
 def stream_rolling_std(spark: SparkSession, root: str, checkpoint: str | None = None,

@@ -132,11 +132,19 @@ def output_schema(kind: str) -> str:
     return OUTPUT_PREFIX + "".join(f", {c} double" for c in KINDS[kind][1])
 
 
-def processor(kind: str):
-    """The state function of one kind of per-stock feature."""
+def processor(kind: str, expire_after_ms: int | None = None):
+    """The state function of one kind of per-stock feature.
+
+    With ``expire_after_ms`` the state is dropped once the event-time watermark
+    passes that long after the stock's latest arrival.
+    """
     step, feature_cols = KINDS[kind]
 
     def process(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            # The stock's day is over and no row came since: its state expires.
+            state.remove()
+            return
         pdf = pd.concat(list(batches), ignore_index=True)
         if state.exists:
             st = json.loads(state.get[0])
@@ -175,6 +183,9 @@ def processor(kind: str):
         # Recent kept row ids tell a redelivered copy from a late row; older copies count as late.
         st["recent"] = recent[-64:]
         state.update((json.dumps(st),))
+        if expire_after_ms is not None:
+            last_ms = int(pd.Timestamp(pdf["arrived_at"].max()).value // 1_000_000)
+            state.setTimeoutTimestamp(last_ms + expire_after_ms)
         frame = pd.DataFrame(rows)
         for c in feature_cols:
             if c not in frame.columns:
@@ -184,7 +195,19 @@ def processor(kind: str):
     return process
 
 
-def apply_state(stream, kind: str):
-    """Group the feed stream by stock and run the kind's state function."""
+DAY_MS = 24 * 3600 * 1000
+
+
+def apply_state(stream, kind: str, expire_after_day: bool = False):
+    """Group the feed stream by stock and run the kind's state function.
+
+    Session state expires by event time: a one-day watermark on arrival time, and
+    a timeout a day after the stock's latest row, so a finished day's state does not
+    outlive it. Other kinds keep their bounded state for the whole feed.
+    """
+    if expire_after_day:
+        return stream.withWatermark("arrived_at", "1 day").groupBy("stock_id").applyInPandasWithState(
+            processor(kind, DAY_MS), output_schema(kind), STATE_SCHEMA, "append",
+            GroupStateTimeout.EventTimeTimeout)
     return stream.groupBy("stock_id").applyInPandasWithState(
         processor(kind), output_schema(kind), STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
