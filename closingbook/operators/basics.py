@@ -69,3 +69,13 @@ def ordered_groups(df: DataFrame, group: str, order: list[str]) -> DataFrame:
     # The ranking runs over the per-group summary, which has one row per group.
     return firsts.select(group, (F.row_number().over(Window.orderBy("_first")) - 1).cast("int").alias("group_index"),
                          "rows")
+
+
+def indicator_labels(df: DataFrame, cols: list[str]) -> DataFrame:
+    """0/1 indicator columns as text: 1 becomes the column's name and 0 becomes '-'."""
+    return df.withColumns({c: F.when(C(c) == 1, F.lit(c)).when(C(c) == 0, F.lit("-")) for c in cols})
+
+
+def apply_downcast(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast columns to the storage types chosen for them (for example by ``downcast_numeric``)."""
+    return df.withColumns({c: C(c).cast(t) for c, t in types.items() if c in df.columns})
