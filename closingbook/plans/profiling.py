@@ -180,39 +180,46 @@ def downcast_numeric(spark: SparkSession, root: str) -> DataFrame:
 
 
 def panel_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per day: off-grid, superseded, copied, late, NaN and halted counts of the raw history."""
+    """Per day: off-grid, superseded, copied, late, NaN and halted counts of the raw history.
+
+    Everything is a keyed aggregate with a map-side phase, so a stock that republishes
+    one second many times is combined before the shuffle; the per-day opening time is
+    one row per day, broadcast back to the rows.
+    """
     raw = read_table(spark, root, "auction_book")
     doubles = [f.name for f in raw.schema.fields if isinstance(f.dataType, DoubleType)]
     grid = on_grid("seconds_in_bucket")
-    key_first = Window.partitionBy(*KEY)
-    day_first = Window.partitionBy("date_id")
+    # One row per trading day: bounded by the day range.
+    opening = raw.groupBy("date_id").agg(F.min("published_at").alias("_first"))
     tick_time = F.timestamp_seconds(
-        F.unix_timestamp(F.to_date(F.min("published_at").over(day_first))) + 15 * 3600 + 50 * 60
-        + C("seconds_in_bucket"))
+        F.unix_timestamp(F.to_date(C("_first"))) + 15 * 3600 + 50 * 60 + C("seconds_in_bucket"))
     nan_cells = sum((F.when(F.isnan(C(c)), 1).otherwise(0) for c in doubles), F.lit(0))
-    rows = raw.select(
-        "date_id", "stock_id", "published_at", "wap", "target",
+    rows = raw.join(F.broadcast(opening), "date_id").select(
+        "date_id",
         (~grid).alias("off"),
-        (grid & (C("published_at") > F.min("published_at").over(key_first))).alias("sup"),
         (C("published_at") > tick_time + F.expr("INTERVAL 60 SECONDS")).alias("late"),
         nan_cells.alias("nan"),
-    )
+        (grid & (C("target").isNull() | F.isnan("target"))).alias("null_target"))
     per_day = rows.groupBy("date_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if("off").alias("off_grid"),
-        F.count_if("sup").alias("superseded"),
         F.count_if("late").alias("late"),
         F.sum("nan").cast("bigint").alias("nan_values"),
-        F.count_if(~C("off") & (C("target").isNull() | F.isnan("target"))).alias("null_target_rows"),
+        F.count_if("null_target").alias("null_target_rows"),
     )
+    # Superseded: on-grid rows of a key later than its earliest publication.
+    per_time = raw.filter(grid).groupBy(*KEY, "published_at").agg(F.count(F.lit(1)).alias("_c"))
+    per_key = per_time.groupBy(*KEY).agg(F.sum("_c").alias("_all"), F.min_by("_c", "published_at").alias("_first"))
+    superseded = per_key.groupBy("date_id").agg(F.sum(C("_all") - C("_first")).cast("bigint").alias("superseded"))
     copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_c")).groupBy("date_id").agg(
         F.sum(C("_c") - 1).cast("bigint").alias("exact_copies"))
     halted = raw.filter(grid).groupBy("date_id", "stock_id").agg(
         F.bool_and(C("wap").isNull() | F.isnan("wap")).alias("_h")).groupBy("date_id").agg(
         F.count_if("_h").alias("halted_stock_days"))
-    out = per_day.join(copies, "date_id", "left").join(halted, "date_id", "left")
+    out = per_day.join(superseded, "date_id", "left").join(copies, "date_id", "left").join(halted, "date_id", "left")
     return out.select(
-        "date_id", "rows", "off_grid", "superseded", F.coalesce("exact_copies", F.lit(0)).alias("exact_copies"),
+        "date_id", "rows", "off_grid", F.coalesce("superseded", F.lit(0)).cast("bigint").alias("superseded"),
+        F.coalesce("exact_copies", F.lit(0)).alias("exact_copies"),
         "late", "nan_values", F.coalesce("halted_stock_days", F.lit(0)).cast("bigint").alias("halted_stock_days"),
         "null_target_rows")
 
