@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 import tempfile
+import time
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -37,10 +39,13 @@ def split_feed(sf001):
 
 
 def deliver(folder: Path, pending, upto: int):
-    for name, part in pending[:upto]:
+    """Write the first ``upto`` parts, stamped a second apart so the stream lists them in order."""
+    base = time.time() - 3600
+    for i, (name, part) in enumerate(pending[:upto]):
         target = folder / name
         if not target.exists():
             pq.write_table(part, target)
+            os.utime(target, (base + i, base + i))
 
 
 CASES = [
