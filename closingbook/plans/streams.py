@@ -4,6 +4,8 @@ Each job reads ``feed_ticks`` files from the data folder as a stream with a
 declared schema, keeps its progress in a checkpoint under the shared work folder,
 writes every micro-batch idempotently, and returns the final table read back.
 Running a job again resumes from its checkpoint and returns the same table.
+Feed files are expected to land in delivery order (the file source takes new files
+by modification time); a batch that lands after a later one is treated as late.
 """
 
 from __future__ import annotations
