@@ -33,22 +33,27 @@ def get_spark(app: str = "closingbook", master: str | None = None,
     return builder.getOrCreate()
 
 
+_LOCAL_WORK: dict[str, str] = {}
+
+
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job tables.
 
     Uses the cluster's ``spark.checkpoint.dir``. Only when the session has none
-    (a local run) does it create a fresh folder and register it.
+    (a local run) does it create a fresh folder for this application and register
+    it as the checkpoint folder.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
     if conf_dir:
-        jsc_dir = spark.sparkContext.getCheckpointDir()
-        if not jsc_dir:
-            spark.sparkContext.setCheckpointDir(conf_dir)
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(conf_dir)
         return conf_dir.rstrip("/")
-    local = tempfile.mkdtemp(prefix="closingbook-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    app = sc.applicationId
+    if app not in _LOCAL_WORK:
+        _LOCAL_WORK[app] = tempfile.mkdtemp(prefix="closingbook-")
+        sc.setCheckpointDir(_LOCAL_WORK[app])
+    return _LOCAL_WORK[app]
 
 
 def job_path(spark: SparkSession, name: str, fresh: bool = False) -> str:
