@@ -2,12 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from closingbook.llm import simhash
+from closingbook.llm import language, line_rules, packing, pieces, simhash
 from closingbook.llm.shared import table
 
 
 def simhash_near_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Group documents whose 64-bit fingerprints of 3-word shingles differ in at most 2 bits."""
     return simhash.near_duplicates(table(spark, root, "documents"), width=3, distance=2)
+
+
+def line_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Decide by the share of content lines which documents are worth keeping."""
+    docs = table(spark, root, "documents")
+    return line_rules.quality_rules(docs, line_rules.fit(docs, table(spark, root, "labels")))
+
+
+def packed_token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as token ids in training rows of 2048 positions."""
+    return packing.pack(table(spark, root, "documents"), length=2048)
+
+
+def language_id(spark: SparkSession, root: str) -> DataFrame:
+    """Name the language of every document, learned from two thirds of them; the rest measures accuracy."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = table(spark, root, "documents").select("doc_id", "text", "lang")
+    found = language.identify(docs, language.fit(docs.filter(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "runs")
+
+
+def piece_ids(spark: SparkSession, root: str) -> DataFrame:
+    """SentencePiece ids of every document."""
+    return pieces.encode(table(spark, root, "documents"))

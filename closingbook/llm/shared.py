@@ -9,7 +9,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from closingbook.session import work_dir
 
@@ -70,3 +70,18 @@ def code_points(texts: list[str], separator: str = "\n") -> tuple[np.ndarray, np
 def letters() -> np.ndarray:
     """For every code point, whether it is a letter."""
     return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
+
+
+@cache
+def lower_case() -> np.ndarray:
+    """For every code point, its lower-case form where that is one character, else itself."""
+    return np.fromiter((ord(low) if len(low := chr(c).lower()) == 1 else c for c in range(0x110000)), np.uint32, 0x110000)
+
+
+def sampled(df: DataFrame, rows: int, key: str = "doc_id") -> DataFrame:
+    """About ``rows`` rows of ``df``, chosen by a hash of ``key``; all rows if there are fewer.
+
+    Only for fitting models on a bounded number of labelled rows.
+    """
+    share = min(1.0, rows / max(df.count(), 1))
+    return df.filter(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
