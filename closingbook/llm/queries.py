@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from closingbook.llm import language, line_rules, packing, pieces, simhash
+from closingbook.llm import (
+    language, line_rules, mixing, packing, perplexity, personal, pieces, secret_scan, simhash, topk,
+)
 from closingbook.llm.shared import table
 
 
@@ -35,3 +37,43 @@ def language_id(spark: SparkSession, root: str) -> DataFrame:
 def piece_ids(spark: SparkSession, root: str) -> DataFrame:
     """SentencePiece ids of every document."""
     return pieces.encode(table(spark, root, "documents"))
+
+
+def trusted_perplexity(spark: SparkSession, root: str) -> DataFrame:
+    """Keep documents that read like trusted text of their language."""
+    return perplexity.classify(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors of largest inner product for every fiftieth vector, against all rows."""
+    vectors = table(spark, root, "embeddings")
+    return topk.top_k(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
+
+
+def secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Find keys, tokens and other random strings in every document."""
+    docs = table(spark, root, "documents")
+    found = secret_scan.scan(docs, secret_scan.fit(secret_scan.labelled_samples(docs)))
+    return found.withColumn("spans", span_text("spans"))
+
+
+def span_text(column: Column | str) -> Column:
+    """Spans written as kind:start:end, joined by commas."""
+    return F.array_join(F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Sample documents towards flatter shares of sources, languages and topics."""
+    return mixing.mix(table(spark, root, "documents"), mixing.text_topic())
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Find mail and network addresses, cards, phones and account numbers in every document."""
+    found = personal.find_personal_data(table(spark, root, "documents"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["kind"].isin(*personal.BASE))
+    return found.select("doc_id", *map(count, personal.BASE), F.sha2(span_text(base), 256).alias("base_sha256"), span_text("spans").alias("spans"),
+                        F.col("spans.score").alias("scores"))

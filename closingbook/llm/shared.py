@@ -9,7 +9,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from closingbook.session import work_dir
 
@@ -60,9 +60,9 @@ def map_texts(df: DataFrame, function: Callable[[list[str], list[list]], list],
 
 
 def code_points(texts: list[str], separator: str = "\n") -> tuple[np.ndarray, np.ndarray]:
-    """All characters of ``texts`` as numbers, each text followed by one separator, and the texts' starts."""
+    """All characters of ``texts`` as numbers, each text followed by the separator, and the texts' starts."""
     joined = separator.join([*texts, ""]).encode("utf-32-le", "surrogatepass")
-    lengths = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts)) + len(separator)
     return np.frombuffer(joined, np.uint32), np.cumsum(lengths) - lengths
 
 
@@ -85,3 +85,8 @@ def sampled(df: DataFrame, rows: int, key: str = "doc_id") -> DataFrame:
     """
     share = min(1.0, rows / max(df.count(), 1))
     return df.filter(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
+
+
+def numbered(copies: int) -> Column:
+    """Repeat each row ``copies`` times, numbered from 0."""
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long")))
