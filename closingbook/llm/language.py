@@ -154,4 +154,4 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return map_texts(rows, run, "doc_id long, lang_pred string, score double, "
-                                "runs array<struct<start: bigint, end: bigint, lang: string>>")
+                                "runs array<struct<start: bigint, end: bigint, lang: string>>", size=4 << 20)

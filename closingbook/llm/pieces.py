@@ -164,7 +164,7 @@ def encode(docs: DataFrame, model_path: str | None = None, id_col: str = "doc_id
         return [pa.array(counts), pa.ListArray.from_arrays(pa.array(offsets), values)]
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return map_texts(rows, run, "doc_id long, n_pieces long, piece_ids array<int>")
+    return map_texts(rows, run, "doc_id long, n_pieces long, piece_ids array<int>", size=8 << 20)
 
 
 def decode(encoded: DataFrame, model_path: str | None = None, id_col: str = "doc_id",

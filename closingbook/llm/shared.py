@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from closingbook.session import work_dir
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -30,10 +30,10 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cut an Arrow batch so that each part holds about SLICE_BYTES of text, or one longer row."""
+def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut an Arrow batch so that each part holds about ``size`` bytes of text, or one longer row."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    group = np.cumsum(sizes.astype(np.int64)) // SLICE_BYTES
+    group = np.cumsum(sizes.astype(np.int64)) // size
     edges = [0, *(np.flatnonzero(np.diff(group)) + 1), batch.num_rows]
     for start, end in zip(edges, edges[1:]):
         if end > start:
@@ -41,16 +41,16 @@ def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
 
 
 def map_texts(df: DataFrame, function: Callable[[list[str], list[list]], list], schema: str,
-              text: str = "text") -> DataFrame:
-    """Apply ``function(texts, other columns)`` to bounded slices of ``df``.
+              size: int = SLICE_BYTES) -> DataFrame:
+    """Apply ``function(texts, other columns)`` to slices of ``df`` with about ``size`` bytes of text.
 
-    ``df`` holds the columns that pass through and the text column, which comes last; null texts
+    ``df`` holds the columns that pass through and the column ``text``, which comes last; null texts
     arrive as empty strings. The function returns the new columns that take the text's place.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text):
-                texts = [t or "" for t in part.column(text).to_pylist()]
+            for part in slices(batch, "text", size):
+                texts = [t or "" for t in part.column("text").to_pylist()]
                 kept = part.columns[:-1]
                 yield pa.RecordBatch.from_arrays([*kept, *function(texts, kept)], names=names)
 
