@@ -11,6 +11,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, functions as F
 
 from closingbook.llm.shared import code_points, numbered, slices, stored
@@ -80,12 +81,12 @@ def probabilities(used: DataFrame, counts: DataFrame, order: int = ORDER) -> Dat
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """Numbers as four planes of bytes; the planes of small numbers are zeros, which compress away."""
-    return np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+    """Numbers as four compressed planes of bytes; the planes of small numbers are zeros, which cost nothing."""
+    return zstandard.compress(np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes(), 1)
 
 
 def _numbers(planes: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(planes), np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
 
 
 def _profiles(docs: DataFrame, salts: int) -> DataFrame:
@@ -143,7 +144,7 @@ def perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("length(text) > 0")
     counts = stored(ngram_counts(trusted))
-    model = probabilities(ngram_counts(rows).select("code"), counts)
+    model = probabilities(stored(ngram_counts(rows).select("code")), counts)
     salts = 1 + rows.count() // 20_000
     shards = model.select((F.col("code") % SHARDS).alias("shard"), numbered(salts).alias("salt"), "code", "p")
     sums = _profiles(rows, salts).groupBy("shard", "salt").cogroup(shards.groupBy("shard", "salt")).applyInArrow(
@@ -154,12 +155,13 @@ def perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 def trusted_text(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that are labelled as good and not as toxic.
 
-    A first pass by hash bucket (at most BUCKETS of them) keeps most other texts out of the shuffle.
+    A first pass by hash bucket (at most BUCKETS of them) keeps most other texts out of the shuffle. The labels
+    grow with the documents, so the exact join is a shuffled one at every size.
     """
     good = labels.filter("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct()
     bucket = F.pmod(F.xxhash64("doc_id"), F.lit(BUCKETS)).alias("bucket")
     likely = docs.select("doc_id", "text", bucket).join(F.broadcast(good.select(bucket).distinct()), "bucket", "left_semi")
-    return likely.select("doc_id", "text").join(good, "doc_id", "left_semi")
+    return likely.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left_semi")
 
 
 def classify(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, slack: float = 1.5) -> DataFrame:
