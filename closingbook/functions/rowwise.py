@@ -161,7 +161,9 @@ def row_moment_stages(groups: dict[str, list[str]]) -> tuple[dict[str, Column],
         n = sum((F.when(C(c).isNotNull(), F.lit(1)).otherwise(F.lit(0)) for c in cols), F.lit(0))
         s = sum((F.coalesce(C(c).cast("double"), F.lit(0.0)) for c in cols), F.lit(0.0))
         stage1[f"_n_{g}"] = n
-        stage1[f"all_{g}_mean"] = F.when(n > 0, s / n)
+        # A rounded mean would give equal values a spread of their own.
+        low, high = F.least(*map(C, cols)), F.greatest(*map(C, cols))
+        stage1[f"all_{g}_mean"] = F.when(low == high, high.cast("double")).when(n > 0, s / n)
     for g, cols in groups.items():
         n = C(f"_n_{g}")
         mean = C(f"all_{g}_mean")
@@ -194,7 +196,7 @@ def clock_features(session: str = "date_id", tick: str = "seconds_in_bucket") ->
 def day_offset_timestamp(base: dt.datetime, days: Column, seconds: Column) -> Column:
     """base + days + seconds as a timestamp without time zone."""
     return (
-        F.lit(base).cast("timestamp_ntz")
+        F.lit(base.isoformat(sep=" ")).cast("timestamp_ntz")
         + F.make_dt_interval(days.cast("int"), F.lit(0), F.lit(0), seconds.cast("decimal(18,6)"))
     )
 

@@ -172,9 +172,11 @@ def rolling_std_padded(df: DataFrame, cols: list[str], windows: list[int], spec:
             m1 = F.avg(C(c)).over(frame)
             v1 = F.var_pop(C(c)).over(frame)
             pad = F.lit(float(w)) - n
-            total_mean = (n * m1 + pad * first) / w
-            pooled = (n * (v1 + F.pow(m1 - total_mean, 2)) + pad * F.pow(first - total_mean, 2)) / w
-            bad = (nn < n) | ((pad > 0) & first.isNull())
+            padded = pad > 0
+            total_mean = (n * m1 + F.when(padded, pad * first).otherwise(0.0)) / w
+            pooled = (n * (v1 + F.pow(m1 - total_mean, 2))
+                      + F.when(padded, pad * F.pow(first - total_mean, 2)).otherwise(0.0)) / w
+            bad = (nn < n) | (padded & first.isNull())
             out[template.format(c=c, w=w)] = F.when(bad, null_double()).otherwise(
                 F.sqrt(F.greatest(pooled, F.lit(0.0))))
     return df.withColumns(out)

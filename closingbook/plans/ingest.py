@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from closingbook.operators import windows as win
 from closingbook.plans.common import KEY
-from closingbook.session import job_path
+from closingbook.session import input_tag, job_path
 from closingbook.sources.schemas import AUCTION_BOOK
 from closingbook.sources.tables import first_published, grid_panel, nan_to_null, on_grid, read_table
 from closingbook.spec import AUCTION
@@ -40,18 +40,16 @@ def quarantine_reason(df: DataFrame):
 def ingest_auction_book(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Validate the raw history, quarantine bad rows, and write the grid panel by day.
 
-    Rewriting uses dynamic partition overwrite, so a rerun replaces each day's
-    partition with the same rows.
+    Each input folder has its own output, which a rerun replaces as a whole.
     """
-    out = out or job_path(spark, "ingest_auction_book")
+    out = out or job_path(spark, f"ingest_auction_book-{input_tag(root)}")
     book = read_table(spark, root, "auction_book")
     raw = book.withColumn("_reason", quarantine_reason(book)).persist()
     raw.filter(C("_reason").isNotNull()).withColumnRenamed("_reason", "reason") \
         .write.mode("overwrite").parquet(f"{out}/quarantine")
     good = raw.filter(C("_reason").isNull()).drop("_reason")
     panel = grid_panel(good)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    panel.write.mode("overwrite").partitionBy("date_id").parquet(f"{out}/panel")
+    panel.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("date_id").parquet(f"{out}/panel")
     written = spark.read.schema(AUCTION_BOOK).parquet(f"{out}/panel").select(*[f.name for f in AUCTION_BOOK.fields])
     counts = raw.agg(
         F.count(F.lit(1)).alias("read"),
@@ -127,8 +125,7 @@ def incremental_day_features(spark: SparkSession, root: str, out: str | None = N
         F.max_by("reference_price", F.struct("date_id", "seconds_in_bucket")).alias("_carry"))
     rows = lookback.unionByName(today)
     result = tail_features(rows, carry).filter(C("date_id") == new_day).select(*KEY, *INCREMENTAL_COLUMNS)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    result.write.mode("overwrite").partitionBy("date_id").parquet(out)
+    result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date_id").parquet(out)
     back = spark.read.parquet(f"{out}/date_id={new_day}").withColumn("date_id", F.lit(new_day).cast("int"))
     return back.select(*KEY, *INCREMENTAL_COLUMNS)
 

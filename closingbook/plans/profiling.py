@@ -157,12 +157,16 @@ INTEGER_LADDER = [("tinyint", -128, 127), ("smallint", -32768, 32767),
 
 
 def downcast_numeric(spark: SparkSession, root: str) -> DataFrame:
-    """Narrowest integer type strictly enclosing each integer column's range; doubles to float."""
+    """Narrowest integer type strictly enclosing each integer column's range; doubles to float.
+
+    A column without any value keeps its type.
+    """
     p = panel(spark, root)
     ints = [f.name for f in p.schema.fields if isinstance(f.dataType, (ByteType, ShortType, IntegerType, LongType))]
     numeric = [f for f in p.schema.fields
                if isinstance(f.dataType, (ByteType, ShortType, IntegerType, LongType, DoubleType, FloatType))]
-    ranges = p.agg(*[F.min(c).alias(f"mn_{c}") for c in ints], *[F.max(c).alias(f"mx_{c}") for c in ints])
+    ranges = p.agg(*[F.min(c).alias(f"mn_{c}") for c in ints], *[F.max(c).alias(f"mx_{c}") for c in ints],
+                   *[F.count(f.name).alias(f"n_{f.name}") for f in numeric if f.name not in ints])
     structs = []
     for f in numeric:
         src = f.dataType.simpleString()
@@ -173,7 +177,7 @@ def downcast_numeric(spark: SparkSession, root: str) -> DataFrame:
                 new = F.when((F.lit(lo) < mn) & (F.lit(hi) > mx), F.lit(name)).otherwise(new)
             new = F.when(mn.isNull(), F.lit(src)).otherwise(new)
         else:
-            new = F.lit("float")
+            new = F.when(C(f"n_{f.name}") > 0, F.lit("float")).otherwise(F.lit(src))
         structs.append(F.struct(F.lit(f.name).alias("column"), F.lit(src).alias("source_type"),
                                 new.alias("new_type")))
     return ranges.select(F.explode(F.array(*structs)).alias("_r")).select("_r.*")

@@ -74,11 +74,9 @@ def feed_ingest_stream(spark: SparkSession, root: str, checkpoint: str | None =
     def ingest(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         firsts = fill_time_id(keep_earliest(batch, ["row_id"], "arrived_at"))
-        stored = io.read_epochs(spark, table_path, FEED_TICKS)
-        # Only the days this micro-batch touches are compared (partition pruning on the table).
+        stored = io.read_epochs(spark, table_path, FEED_TICKS, before=epoch_id)
         days = [r[0] for r in firsts.select("date_id").distinct().collect()]
         prior = stored.filter(C("date_id").isin(days)) if days else stored.limit(0)
-        prior = prior.filter(C("epoch") != epoch_id) if "epoch" in prior.columns else prior
         new = firsts.join(prior.select("row_id"), "row_id", "left_anti")
         first_batch = prior.groupBy("date_id", "seconds_in_bucket").agg(F.min("batch_id").alias("_b0")) \
             .unionByName(new.groupBy("date_id", "seconds_in_bucket").agg(F.min("batch_id").alias("_b0"))) \

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
 import tempfile
 import uuid
 
@@ -66,6 +68,12 @@ def job_path(spark: SparkSession, name: str, fresh: bool = False) -> str:
     return f"{base}/{name}{suffix}"
 
 
+def input_tag(root: str) -> str:
+    """Short name of an input folder; local paths count as absolute, other addresses as they are."""
+    full = root if "://" in root else os.path.abspath(root)
+    return hashlib.sha1(full.rstrip("/").encode()).hexdigest()[:12]
+
+
 def ship_code_to_workers() -> None:
     """Serialise this package's functions by value for Python tasks.
 
