@@ -29,10 +29,15 @@ def threshold_search(vectors: np.ndarray, ids: np.ndarray, lists: np.ndarray, qu
     while depth < n:
         at = np.arange(depth, min(depth + step, n))
         rows = lists[np.where(query[used] > 0, at[:, None], n - 1 - at[:, None]), used]
-        new = np.unique(rows)
-        new = new[~seen[new]]
-        seen[new] = True
-        best, names = np.append(best, vectors[new] @ query), np.append(names, ids[new])
+        shown = np.zeros(n, bool)
+        shown[rows] = True
+        new = np.flatnonzero(shown & ~seen)
+        seen |= shown
+        scores = vectors[new] @ query
+        if len(scores) > k:  # only what can be among the k best needs sorting
+            good = scores >= np.partition(scores, -k)[-k]
+            new, scores = new[good], scores[good]
+        best, names = np.append(best, scores), np.append(names, ids[new])
         order = np.lexsort((names, -best))[:k]
         best, names = best[order], names[order]
         if len(best) == k and best[-1] > vectors[rows[-1], used] @ query[used]:
