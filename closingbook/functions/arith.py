@@ -36,11 +36,6 @@ def safe_div(num: Column | str | float, den: Column | str | float,
     )
 
 
-def div_or_null(num: Column, den: Column) -> Column:
-    """num/den, null when den is 0 or either is null."""
-    return F.when(den == 0, null_double()).otherwise(F.try_divide(num.cast("double"), den.cast("double")))
-
-
 def median_of_three(a: Column, b: Column, c: Column) -> Column:
     """Middle value by comparison (a tied value when two are equal)."""
     return F.greatest(F.least(a, b), F.least(F.greatest(a, b), c))

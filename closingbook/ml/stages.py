@@ -14,6 +14,8 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closingbook.operators.quantiles import medians
+
 
 class _Fitted(Params):
     values = Param(Params._dummy(), "values", "fitted value per input column",
@@ -32,8 +34,8 @@ class MedianFill(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsWr
 
     def _fit(self, df: DataFrame) -> "MedianFillModel":
         cols = self.getInputCols()
-        row = df.agg(*[F.median(c).alias(c) for c in cols]).first()
-        return MedianFillModel(inputCols=cols, values=[float(row[c]) for c in cols])
+        middle = medians(df, cols)
+        return MedianFillModel(inputCols=cols, values=[float(middle[c]) for c in cols])
 
 
 class MedianFillModel(Model, HasInputCols, _Fitted, DefaultParamsReadable, DefaultParamsWritable):

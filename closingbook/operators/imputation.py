@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closingbook.functions.arith import null_double, draw_integer, seeded_uniform
+from closingbook.operators.quantiles import medians
 from closingbook.spec import AUCTION, PanelSpec
 
 C = F.col
@@ -29,11 +30,11 @@ def apply_line(fit: dict, y: str, x: str) -> tuple[Column, Column]:
 
 def jitter_fill(df: DataFrame, cols: list[str], seed: int, key: list[str]) -> dict[str, Column]:
     """A null becomes k/u, k a whole number within one std of the median, u in [1.01, 1.98]."""
-    row = df.agg(*[F.median(c).alias(f"m_{c}") for c in cols],
-                 *[F.stddev_samp(c).alias(f"s_{c}") for c in cols]).first()
+    middle = medians(df, cols)
+    row = df.agg(*[F.stddev_samp(c).alias(f"s_{c}") for c in cols]).first()
     out = {}
     for i, c in enumerate(cols):
-        m, s = row[f"m_{c}"], row[f"s_{c}"]
+        m, s = middle[c], row[f"s_{c}"]
         if m is None:
             out[c], out[f"{c}_imputed"] = C(c), F.lit(False)
             continue

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closingbook.functions.arith import bias_corrected_kurt, bias_corrected_skew, norm_ppf_scalar
+from closingbook.operators.quantiles import exact_quantiles
 
 C = F.col
 
@@ -31,12 +32,12 @@ def describe(df: DataFrame, cols: list[str]) -> DataFrame:
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        F.percentile("value", [0.25, 0.5, 0.75]).alias("_q"),
         F.max("value").alias("max"),
     )
-    return stats.select("column", "count", "mean", "std", "min",
-                        C("_q")[0].alias("q25"), C("_q")[1].alias("q50"), C("_q")[2].alias("q75"),
-                        "max")
+    quartiles = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
+    found = df.sparkSession.createDataFrame([(c, *(q or [None] * 3)) for c, q in quartiles.items()],
+                                            "column string, q25 double, q50 double, q75 double")
+    return stats.join(found, "column").select("column", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def moments(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -64,9 +65,8 @@ def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def quantiles(df: DataFrame, col: str, probs: list[float]) -> DataFrame:
     """Exact, linearly interpolated quantiles (position p·(n−1))."""
-    q = df.agg(F.percentile(C(col), probs).alias("_q"))
-    return q.select(F.posexplode("_q").alias("_i", "value")).select(
-        F.element_at(F.array(*[F.lit(float(p)) for p in probs]), C("_i") + 1).alias("p"), "value")
+    found = exact_quantiles(df, [col], probs)[col] or []
+    return df.sparkSession.createDataFrame(list(zip(map(float, probs), found)), "p double, value double")
 
 
 def histogram_all(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
@@ -141,12 +141,9 @@ def kernel_density(df: DataFrame, col: str, points: int = 200) -> DataFrame:
 
 def normal_qq(df: DataFrame, col: str, points: int = 100) -> DataFrame:
     probs = [(i + 0.5) / points for i in range(points)]
-    theo = [norm_ppf_scalar(p) for p in probs]
-    q = df.agg(F.percentile(C(col), probs).alias("_q"))
-    rows = q.select(F.posexplode("_q").alias("_i", "sample")).select(
-        F.element_at(F.array(*[F.lit(p) for p in probs]), C("_i") + 1).alias("p"),
-        F.element_at(F.array(*[F.lit(t) for t in theo]), C("_i") + 1).alias("theoretical"),
-        "sample")
+    rows = quantiles(df, col, probs).join(
+        df.sparkSession.createDataFrame([(p, norm_ppf_scalar(p)) for p in probs], "p double, theoretical double"), "p") \
+        .withColumnRenamed("value", "sample")
     whole = Window.partitionBy()  # 100 summary rows, not the panel
     return rows.select("p", "theoretical", "sample",
                        F.regr_slope("sample", "theoretical").over(whole).alias("slope"),

@@ -1,62 +1,62 @@
-"""Exact quantiles for many probabilities without a per-group value histogram.
+"""Exact quantiles of whole columns without holding a column's values in one task.
 
-Values are range-partitioned and sorted (a distributed sort, no single partition).
-Each row's global rank is its partition's offset, from a small table of
-per-partition counts, plus its position inside the partition. Only the rows at
-the ranks the probabilities need reach the driver, at most two per probability.
-Interpolation is linear at position p·(n−1), as pandas and Spark's ``percentile``.
+Equal values are counted first, so a value that fills much of a column is one row afterwards. The
+counted values are range-partitioned; totals per partition give each partition's first rank, and
+the wanted ranks are looked up inside the partitions that hold them. Only the values at those ranks
+reach the caller, at most two per probability. Interpolation is linear at position p·(n−1).
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from closingbook.session import job_path
+
 C = F.col
 
 
 def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[str, list[float] | None]:
+    """The quantiles of each column, nulls left out; None for a column without values."""
     spark = df.sparkSession
-    long = df.select(*[C(c).cast("double").alias(c) for c in cols]).unpivot([], cols, "column", "value") \
-        .filter(C("value").isNotNull())
-    sizes = {r["column"]: r["n"] for r in long.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
-    needed = {}
-    for c in cols:
-        n = sizes.get(c, 0)
-        if n:
-            needed[c] = sorted({math.floor(p * (n - 1)) for p in probs} | {math.ceil(p * (n - 1)) for p in probs})
-    if not needed:
-        return {c: None for c in cols}
-    ordered = long.repartitionByRange("column", "value").sortWithinPartitions("column", "value") \
-        .withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
-    # Positions depend on how rows fell into partitions, so freeze them once.
-    ordered = ordered.checkpoint(eager=True)
-    parts = ordered.groupBy("_pid", "column").agg(F.count(F.lit(1)).alias("cnt"), F.min("_mid").alias("start")) \
-        .collect()
-    offsets, running = [], {}
-    for r in sorted(parts, key=lambda r: (r["column"], r["_pid"])):
-        offsets.append((r["_pid"], r["column"], running.get(r["column"], 0), r["start"]))
-        running[r["column"]] = running.get(r["column"], 0) + r["cnt"]
-    off = spark.createDataFrame(offsets, "_pid int, column string, offset bigint, start bigint")
-    wanted = spark.createDataFrame([(c, int(k)) for c, ks in needed.items() for k in ks], "column string, rank bigint")
-    # Both lookup tables are bounded: partitions × columns, and two ranks per probability.
-    ranked = ordered.join(F.broadcast(off), ["_pid", "column"]).withColumn(
-        "rank", C("offset") + C("_mid") - C("start"))
-    hits = ranked.join(F.broadcast(wanted), ["column", "rank"]).select("column", "rank", "value").collect()
-    at = {(r["column"], r["rank"]): r["value"] for r in hits}
-    out = {}
-    for c in cols:
-        n = sizes.get(c, 0)
-        if not n:
-            out[c] = None
-            continue
-        vals = []
-        for p in probs:
-            h = p * (n - 1)
-            lo, hi = math.floor(h), math.ceil(h)
-            v_lo, v_hi = at[(c, lo)], at[(c, hi)]
-            vals.append(v_lo + (h - lo) * (v_hi - v_lo))
-        out[c] = vals
-    return out
+    counted = df.select(*[C(c).cast("double").alias(c) for c in cols]).unpivot([], cols, "column", "value") \
+        .filter(C("value").isNotNull()).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    # Ranks depend on which partition a value fell into, so the partitions are frozen once.
+    path = job_path(spark, "value_counts", fresh=True)
+    counted.repartitionByRange("column", "value").withColumn("part", F.spark_partition_id()).write.parquet(path)
+    placed = spark.read.parquet(path)
+    totals = placed.groupBy("column", "part").agg(F.sum("n").alias("n")).orderBy("column", "part").collect()
+    sizes: dict[str, int] = {}
+    for r in totals:
+        sizes[r["column"]] = sizes.get(r["column"], 0) + r["n"]
+    ranks = {c: sorted({f(p * (n - 1)) for p in probs for f in (math.floor, math.ceil)}) for c, n in sizes.items()}
+    wanted, before = [], dict.fromkeys(sizes, 0)
+    for r in totals:
+        c, start = r["column"], before[r["column"]]
+        wanted += [(c, r["part"], k - start, k) for k in ranks[c] if start <= k < start + r["n"]]
+        before[c] += r["n"]
+    if not wanted:
+        return dict.fromkeys(cols)
+    asked = spark.createDataFrame(wanted, "column string, part int, at bigint, rank bigint")
+    inside = Window.partitionBy("column", "part")
+    values = placed.join(F.broadcast(asked.select("column", "part").distinct()), ["column", "part"], "left_semi") \
+        .withColumn("at", F.sum("n").over(inside.orderBy("value")) - C("n"))
+    # A wanted rank takes the last value that starts at or before it.
+    both = values.select("column", "part", "at", "value", F.lit(None).cast("bigint").alias("rank")).unionByName(
+        asked.withColumn("value", F.lit(None).cast("double")))
+    found = both.withColumn("value", F.last("value", ignorenulls=True).over(
+        inside.orderBy("at", C("rank").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)))
+    at = {(r["column"], r["rank"]): r["value"] for r in found.filter(C("rank").isNotNull()).collect()}
+
+    def value(c: str, p: float) -> float:
+        h = p * (sizes[c] - 1)
+        low, high = at[c, math.floor(h)], at[c, math.ceil(h)]
+        return low + (h - math.floor(h)) * (high - low)
+
+    return {c: [value(c, p) for p in probs] if c in sizes else None for c in cols}
+
+
+def medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
+    return {c: q[0] if q else None for c, q in exact_quantiles(df, cols, [0.5]).items()}

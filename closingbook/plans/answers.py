@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from closingbook.functions.arith import draw_integer, seeded_uniform
 from closingbook.operators import postprocess, splits
+from closingbook.operators.quantiles import medians
 from closingbook.plans.common import KEY, panel
 from closingbook.session import job_path
 from closingbook.sources.tables import (
@@ -131,11 +132,12 @@ def repair_predictions(spark: SparkSession, root: str, seed: int = 42) -> DataFr
     var = (C("_s2") - C("n") * mean * mean) / (C("n") - 1)
     prior = med.select(C("b").alias("batch_id"), C("n").alias("pn"), C("m").alias("pm"),
                        F.when(C("n") >= 2, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("ps"))
-    label = panel(spark, root).agg(F.median("target").alias("lm"), F.stddev_samp("target").alias("ls")).first()
+    labels = panel(spark, root).select("target")
+    label_mid, label_std = medians(labels, ["target"])["target"], labels.agg(F.stddev_samp("target")).first()[0]
     stats = batches.join(prior, "batch_id", "left").select(
         "batch_id",
-        F.when(C("n") >= 2, C("m")).when(C("pn") >= 2, C("pm")).otherwise(F.lit(label["lm"])).alias("m"),
-        F.when(C("n") >= 2, C("s")).when(C("pn") >= 2, C("ps")).otherwise(F.lit(label["ls"])).alias("s"))
+        F.when(C("n") >= 2, C("m")).when(C("pn") >= 2, C("pm")).otherwise(F.lit(label_mid)).alias("m"),
+        F.when(C("n") >= 2, C("s")).when(C("pn") >= 2, C("ps")).otherwise(F.lit(label_std)).alias("s"))
     out = rows.join(stats, "batch_id", "left")
     k = F.coalesce(draw_integer(F.ceil(C("m") - C("s")), F.floor(C("m") + C("s")),
                                 seeded_uniform(seed, "row_id", salt=1)), F.lit(0))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closingbook.operators.joins import lookup_join
 from closingbook.sources.tables import load_panel, read_table
 from closingbook.spec import AUCTION
 
@@ -26,7 +25,7 @@ def with_weights(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
     """Attach index weights (``stock_weights``) by a left lookup on the stock."""
     weights = read_table(spark, root, "index_weights").select(
         "stock_id", F.col("weight").alias("stock_weights"))
-    return lookup_join(df, weights, ["stock_id"], how="left")
+    return df.join(weights, "stock_id", "left")
 
 
 def key_and(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.types import (
 )
 
 from closingbook.operators import profile
+from closingbook.operators.quantiles import exact_quantiles
 from closingbook.plans.common import KEY, PROFILE_COLUMNS, panel
 from closingbook.sources.tables import first_published, on_grid, read_table
 
@@ -93,9 +94,12 @@ def histogram(spark: SparkSession, root: str) -> DataFrame:
 def box_stats(spark: SparkSession, root: str) -> DataFrame:
     """Quartiles, 1.5·IQR whiskers and outlier counts of the label per imbalance direction."""
     vals = panel(spark, root).select("imbalance_buy_sell_flag", "target").filter(C("target").isNotNull())
-    q = vals.groupBy("imbalance_buy_sell_flag").agg(F.percentile("target", [0.25, 0.5, 0.75]).alias("_q"))
-    q = q.select("imbalance_buy_sell_flag", C("_q")[0].alias("q1"), C("_q")[1].alias("median"),
-                 C("_q")[2].alias("q3")).withColumn("iqr", C("q3") - C("q1"))
+    flags = [r[0] for r in vals.select("imbalance_buy_sell_flag").distinct().collect()]
+    by_flag = vals.select(*[F.when(C("imbalance_buy_sell_flag") == v, C("target")).alias(str(v)) for v in flags])
+    quartiles = exact_quantiles(by_flag, by_flag.columns, [0.25, 0.5, 0.75]) if flags else {}
+    q = spark.createDataFrame([(v, *quartiles[str(v)]) for v in flags],
+                              "imbalance_buy_sell_flag int, q1 double, median double, q3 double") \
+        .withColumn("iqr", C("q3") - C("q1"))
     # One row per flag value (three directions): a bounded lookup.
     fenced = vals.join(F.broadcast(q), "imbalance_buy_sell_flag")
     lo_f = C("q1") - 1.5 * C("iqr")

@@ -196,13 +196,21 @@ RESAMPLE_VALUES = ["wap", "imbalance_size", "matched_size", "reference_price"]
 
 
 def resampled_rows(rows: DataFrame, step: int) -> DataFrame:
-    """Differenced, imputed, regridded and spline-filled rows with lags, ready to standardise."""
-    grid = imputation.minute_grid(rows, RESAMPLE_VALUES, step)
+    """Regridded rows, gaps filled by each session's cubic, with differences and lags, ready to standardise.
+
+    A session with fewer than four values of a column has no cubic; its gaps take the last value before them.
+    """
+    df = imputation.minute_grid(rows, RESAMPLE_VALUES, step)
+    grid_rows = df
+    for c in RESAMPLE_VALUES:
+        curve = imputation.cubic_fill(grid_rows.select(*AUCTION.key, c), c, step=step)
+        df = df.join(curve.select(*AUCTION.key, C(c).alias(f"_{c}")), AUCTION.key, "left")
     w = AUCTION.session_window()
-    df = grid.withColumns({f"{c}_ffill": F.last(c, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-                           for c in RESAMPLE_VALUES})
-    df = df.withColumns({f"{c}_diff": C(f"{c}_ffill") - F.lag(f"{c}_ffill", 1).over(w) for c in RESAMPLE_VALUES})
-    df = df.withColumns({f"{c}_lag_{k}": F.lag(f"{c}_ffill", k).over(w) for c in RESAMPLE_VALUES for k in (1, 2)})
+    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
+    df = df.withColumns({f"{c}_filled": F.coalesce(c, f"_{c}", F.last(c, ignorenulls=True).over(so_far))
+                         for c in RESAMPLE_VALUES})
+    df = df.withColumns({f"{c}_diff": C(f"{c}_filled") - F.lag(f"{c}_filled", 1).over(w) for c in RESAMPLE_VALUES})
+    df = df.withColumns({f"{c}_lag_{k}": F.lag(f"{c}_filled", k).over(w) for c in RESAMPLE_VALUES for k in (1, 2)})
     return df
 
 
@@ -213,7 +221,7 @@ def resampled_feature_table(spark: SparkSession, root: str, step: int = 60) -> D
     cols = AUCTION.key + RESAMPLE_VALUES
     train = resampled_rows(hist.select(*cols), step).withColumn("part", F.lit("train"))
     test = resampled_rows(feed.select(*cols), step).withColumn("part", F.lit("test"))
-    feats = [f"{c}_{s}" for c in RESAMPLE_VALUES for s in ("ffill", "diff", "lag_1", "lag_2")]
+    feats = [f"{c}_{s}" for c in RESAMPLE_VALUES for s in ("filled", "diff", "lag_1", "lag_2")]
     finite = None
     for c in feats:
         ok = C(c).isNotNull() & ~F.isnan(C(c))

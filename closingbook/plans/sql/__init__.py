@@ -23,7 +23,3 @@ def load(name: str) -> str:
         panel = (HERE / "grid_panel.sql").read_text().strip().rstrip(";")
         text = text.replace(PANEL_MARKER, f"({panel})")
     return text
-
-
-def all_sql() -> dict[str, str]:
-    return {n: load(n) for n in names()}

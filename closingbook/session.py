@@ -1,4 +1,4 @@
-"""Session helpers: a configured SparkSession and the shared work folder."""
+"""The shared work folder of a session, and shipping this package to workers."""
 
 from __future__ import annotations
 
@@ -9,41 +9,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-
-def get_spark(app: str = "closingbook", master: str | None = None,
-              shuffle_partitions: int | None = None) -> SparkSession:
-    """Return the active session, or build one tuned for panel jobs.
-
-    AQE stays on so small shuffles coalesce and skewed joins split at run time.
-    """
-    active = SparkSession.getActiveSession()
-    if active is not None:
-        return active
-    builder = SparkSession.builder.appName(app)
-    if master:
-        builder = builder.master(master)
-    builder = (
-        builder.config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .config("spark.ui.enabled", "false")
-    )
-    if shuffle_partitions:
-        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    return builder.getOrCreate()
-
-
 _LOCAL_WORK: dict[str, str] = {}
 
 
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job tables.
 
-    Uses the cluster's ``spark.checkpoint.dir``. Only when the session has none
-    (a local run) does it create a fresh folder for this application and register
-    it as the checkpoint folder.
+    Uses the session's ``spark.checkpoint.dir``. A local run without one gets a fresh folder
+    for this application; on a cluster that would be out of the executors' sight, so there
+    the setting is required.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
@@ -53,6 +27,8 @@ def work_dir(spark: SparkSession) -> str:
         return conf_dir.rstrip("/")
     app = sc.applicationId
     if app not in _LOCAL_WORK:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         _LOCAL_WORK[app] = tempfile.mkdtemp(prefix="closingbook-")
         sc.setCheckpointDir(_LOCAL_WORK[app])
     return _LOCAL_WORK[app]

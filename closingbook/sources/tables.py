@@ -46,15 +46,11 @@ def keep_earliest(df: DataFrame, key: list[str], order_col: str) -> DataFrame:
     """Per key, the row with the smallest ``order_col``, all columns kept.
 
     Rows tied on the key and ``order_col`` must be copies, so the choice is unique.
-    ``min_by`` is a declarative aggregate with a partial (map-side) phase.
+    Each column is an aggregate of its own: those that a job never uses drop out of the
+    plan and the scan, and fixed-width columns are combined by hash before the shuffle.
     """
-    others = [c for c in df.columns if c not in key]
-    packed = F.min_by(F.struct(*[F.col(c) for c in others]), F.col(order_col)).alias("_row")
-    return (
-        df.groupBy(*key).agg(packed)
-        .select(*key, *[F.col(f"_row.{c}").alias(c) for c in others])
-        .select(*df.columns)
-    )
+    picked = [F.min_by(c, order_col).alias(c) for c in df.columns if c not in key]
+    return df.groupBy(*key).agg(*picked).select(*df.columns)
 
 
 def first_published(book: DataFrame, spec: PanelSpec = AUCTION) -> DataFrame:

@@ -156,8 +156,8 @@ def processor(kind: str, expire_after_ms: int | None = None):
         pdf = pdf.sort_values(["arrived_at", "batch_id"], kind="mergesort").drop_duplicates("row_id")
         pdf["_key"] = pdf["date_id"].astype("int64") * KEY_SCALE + pdf["seconds_in_bucket"].astype("int64")
         pdf = pdf.sort_values(["batch_id", "_key"], kind="mergesort")
-        recent = st.get("recent", [])
-        seen = set(recent)
+        # The ticks kept so far, one bit per second of each day: tells a redelivered copy from a late row.
+        seen = {int(day): int(bits, 16) for day, bits in st.get("seen", {}).items()}
         rows = []
         for rec in pdf.to_dict("records"):
             b = int(rec["batch_id"])
@@ -169,7 +169,7 @@ def processor(kind: str, expire_after_ms: int | None = None):
             out = {"row_id": rec["row_id"], "stock_id": int(rec["stock_id"]), "date_id": int(rec["date_id"]),
                    "seconds_in_bucket": int(rec["seconds_in_bucket"]), "batch_id": b}
             limit = st["max_before"] if b >= st["cur_batch"] else max(st["max_before"], st["max_cur"])
-            if rec["row_id"] in seen:
+            if seen.get(out["date_id"], 0) >> out["seconds_in_bucket"] & 1:
                 out["status"] = "redelivered"
             elif rec["_key"] <= limit:
                 out["status"] = "late"
@@ -177,11 +177,9 @@ def processor(kind: str, expire_after_ms: int | None = None):
                 out["status"] = "kept"
                 step(st, rec, out)
                 st["max_cur"] = max(st["max_cur"], int(rec["_key"]))
-                seen.add(rec["row_id"])
-                recent.append(rec["row_id"])
+                seen[out["date_id"]] = seen.get(out["date_id"], 0) | 1 << out["seconds_in_bucket"]
             rows.append(out)
-        # Recent kept row ids tell a redelivered copy from a late row; older copies count as late.
-        st["recent"] = recent[-64:]
+        st["seen"] = {str(day): format(bits, "x") for day, bits in seen.items()}
         state.update((json.dumps(st),))
         if expire_after_ms is not None:
             last_ms = int(pd.Timestamp(pdf["arrived_at"].max()).value // 1_000_000)
