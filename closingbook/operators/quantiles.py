@@ -9,6 +9,7 @@ reach the caller, at most two per probability. Interpolation is linear at positi
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,8 +19,12 @@ from closingbook.session import job_path
 C = F.col
 
 
-def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[str, list[float] | None]:
-    """The quantiles of each column, nulls left out; None for a column without values."""
+def values_at(df: DataFrame, cols: list[str], ranks_of: Callable[[int], set[int]]
+              ) -> tuple[dict[str, int], dict[tuple[str, int], float]]:
+    """How many values each column has, and its values at the 0-based ranks that ``ranks_of`` names for that number.
+
+    Nulls don't count; a column without values is absent from both.
+    """
     spark = df.sparkSession
     counted = df.select(*[C(c).cast("double").alias(c) for c in cols]).unpivot([], cols, "column", "value") \
         .filter(C("value").isNotNull()).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
@@ -31,14 +36,14 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[
     sizes: dict[str, int] = {}
     for r in totals:
         sizes[r["column"]] = sizes.get(r["column"], 0) + r["n"]
-    ranks = {c: sorted({f(p * (n - 1)) for p in probs for f in (math.floor, math.ceil)}) for c, n in sizes.items()}
+    ranks = {c: sorted(ranks_of(n)) for c, n in sizes.items()}
     wanted, before = [], dict.fromkeys(sizes, 0)
     for r in totals:
         c, start = r["column"], before[r["column"]]
         wanted += [(c, r["part"], k - start, k) for k in ranks[c] if start <= k < start + r["n"]]
         before[c] += r["n"]
     if not wanted:
-        return dict.fromkeys(cols)
+        return sizes, {}
     asked = spark.createDataFrame(wanted, "column string, part int, at bigint, rank bigint")
     inside = Window.partitionBy("column", "part")
     values = placed.join(F.broadcast(asked.select("column", "part").distinct()), ["column", "part"], "left_semi") \
@@ -48,7 +53,12 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[
         asked.withColumn("value", F.lit(None).cast("double")))
     found = both.withColumn("value", F.last("value", ignorenulls=True).over(
         inside.orderBy("at", C("rank").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)))
-    at = {(r["column"], r["rank"]): r["value"] for r in found.filter(C("rank").isNotNull()).collect()}
+    return sizes, {(r["column"], r["rank"]): r["value"] for r in found.filter(C("rank").isNotNull()).collect()}
+
+
+def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[str, list[float] | None]:
+    """The quantiles of each column, nulls left out; None for a column without values."""
+    sizes, at = values_at(df, cols, lambda n: {f(p * (n - 1)) for p in probs for f in (math.floor, math.ceil)})
 
     def value(c: str, p: float) -> float:
         h = p * (sizes[c] - 1)

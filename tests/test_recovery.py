@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from closingbook.functions.rowwise import day_offset_timestamp
 from closingbook.operators.windows import rolling_std_padded
-from closingbook.plans import features, ingest, profiling, streams
+from closingbook.plans import features, ingest, online, profiling, streams
 
 
 def test_replayed_batch_keeps_its_rows(spark, sf0001, tmp_path):
@@ -57,3 +57,15 @@ def test_equal_prices_have_no_skew(spark, sf0001, tmp_path):
 def test_clock_times_have_no_zone(spark):
     stamp = day_offset_timestamp(dt.datetime(2024, 1, 1, 9, 30), F.lit(1), F.lit(5)).cast("string")
     assert spark.range(1).select(stamp).first()[0] == "2024-01-02 09:30:05"
+
+
+def test_a_corrected_label_replaces_the_old_one(spark, sf0001, tmp_path):
+    data = tmp_path / "in"
+    feed, labels = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("feed_ticks", "revealed_targets"))
+    feed.write.parquet(str(data / "feed_ticks.parquet"))
+    corrected = labels.withColumns({"revealed_target": F.col("revealed_target") + 1000,
+                                    "arrived_at": F.col("arrived_at") + F.expr("interval 1 minute")})
+    labels.unionByName(corrected).write.parquet(str(data / "revealed_targets.parquet"))
+    old = {r.row_id: r.target for r in online.revealed_label_merge(spark, sf0001, str(tmp_path / "a")).collect()}
+    new = {r.row_id: r.target for r in online.revealed_label_merge(spark, str(data), str(tmp_path / "b")).collect()}
+    assert old and new == {k: v + 1000 for k, v in old.items()}

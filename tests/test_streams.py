@@ -20,16 +20,18 @@ TABLES = ["auction_book", "index_weights"]
 
 @pytest.fixture(scope="module")
 def split_feed(sf001):
-    """A data folder whose feed is cut into five files by batch, the first two delivered first."""
+    """A data folder whose feed is cut into files just before late rows, the first two delivered first."""
     folder = Path(tempfile.mkdtemp(prefix="closingbook-feed-"))
     for t in TABLES:
         shutil.copy(Path(sf001) / f"{t}.parquet", folder / f"{t}.parquet")
     feed = pq.read_table(Path(sf001) / "feed_ticks.parquet")
     batch = feed.column("batch_id")
-    cuts = sorted(set(batch.to_pylist()))
-    parts = [cuts[i::5] for i in range(5)]
-    bounds = [min(p) for p in parts] + [max(cuts) + 1]
-    bounds = sorted(set(bounds))
+    # A tick's first batch is its own; a cut before the batch of a late row sends the row after its successors.
+    rows = feed.select(["date_id", "seconds_in_bucket", "batch_id"]).to_pandas()
+    own = rows.groupby(["date_id", "seconds_in_bucket"])["batch_id"].transform("min")
+    late = sorted(set(rows.loc[rows["batch_id"] >= own + 2, "batch_id"]))
+    assert late
+    bounds = sorted({0, *(late[len(late) * i // 4] for i in range(4)), int(rows["batch_id"].max()) + 1})
     pending = []
     for i in range(len(bounds) - 1):
         keep = pc.and_(pc.greater_equal(batch, bounds[i]), pc.less(batch, bounds[i + 1]))
@@ -86,7 +88,7 @@ def test_online_scoring_equals_batch_and_ticks_sum_to_zero(spark, split_feed):
     folder, pending = split_feed
     deliver(folder, pending, len(pending))
     ck = tempfile.mkdtemp(prefix="closingbook-online-")
-    got = spark_pdf(online.online_scoring(spark, str(folder), checkpoint=ck, max_files=2))
+    got = spark_pdf(online.online_scoring(spark, str(folder), checkpoint=ck, max_files=1))
     want = spark_pdf(online.online_scoring_batch(spark, str(folder)))
     assert got["row_id"].is_unique
     assert got["prediction"].notna().all()
