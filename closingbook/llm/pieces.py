@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, functions as F
 from closingbook.llm.shared import map_texts
 
 SPACE = "▁"
-#: Words and piece pairs that a worker remembers before it starts anew.
-KNOWN_WORDS, KNOWN_PAIRS = 600_000, 1_000_000
+#: Characters of words, and piece pairs, that a worker remembers before it starts anew.
+KNOWN_CHARACTERS, KNOWN_PAIRS = 2_000_000, 400_000
 CHUNKS = re.compile(" ( *[^ ]*)")
 
 
@@ -62,6 +62,7 @@ class Pieces:
         self.names = {i: piece for piece, i in self.ids.items()}
         self.pairs: dict[int, bool] = {}
         self.words: dict[str, bytes] = {}
+        self.remembered = 0
 
     def merge(self, text: str) -> list[str]:
         """Join the best-scored neighbours of a short text until no two make a piece."""
@@ -85,46 +86,56 @@ class Pieces:
         """Encode new words, given without their leading space, and remember their ids as 4-byte numbers.
 
         ``last[i]`` is the last piece of the first i characters (-1: none, or a character written as bytes,
-        which merges with nothing) and ``ids[i]`` their whole encoding.
+        which merges with nothing), ``start[i]`` the place where it begins and ``code[i]`` its id. The ids of a
+        word are read backwards from its end, so that memory grows with the length of a word, not its square.
         """
         pairs, matches, longest = self.pairs, self.found.iter, self.longest
-        last, ids, before = [-1], [b""], ""
+        last, start, code, before = [-1], [0], [b""], ""
         for word in sorted(words):
             marked = SPACE + word.replace(" ", SPACE)
             same = len(last) - 1
             while not marked.startswith(before[:same]):
                 same -= 1
-            del last[same + 1:], ids[same + 1:]
+            del last[same + 1:], start[same + 1:], code[same + 1:]
             done = same
-            for at, (size, piece, code) in matches(marked, max(0, same + 1 - longest)):
+            for at, (size, piece, written) in matches(marked, max(0, same + 1 - longest)):
                 if at < done:
                     continue
                 if at > done:
-                    self._spell(marked[done:at], last, ids)
+                    self._spell(marked[done:at], last, start, code)
                     done = at
                 left = last[at + 1 - size]
                 if left < 0 or ((apart := pairs.get(left << 32 | piece)) is None and self._apart(left, piece)) or apart:
                     last.append(piece)
-                    ids.append(ids[at + 1 - size] + code)
+                    start.append(at + 1 - size)
+                    code.append(written)
                     done += 1
             if done < len(marked):
-                self._spell(marked[done:], last, ids)
+                self._spell(marked[done:], last, start, code)
             before = marked
-            self.words[word] = ids[-1]
+            path, at = [], len(marked)
+            while at:
+                path.append(code[at])
+                at = start[at]
+            self.words[word] = b"".join(reversed(path))
 
-    def _spell(self, characters: str, last: list[int], ids: list[bytes]) -> None:
+    def _spell(self, characters: str, last: list[int], start: list[int], code: list[bytes]) -> None:
         """Write characters outside the vocabulary as bytes."""
         for c in characters:
+            start.append(len(last) - 1)
             last.append(-1)
-            ids.append(ids[-1] + b"".join(self.bytes[b].to_bytes(4, "little") for b in c.encode()))
+            code.append(b"".join(self.bytes[b].to_bytes(4, "little") for b in c.encode()))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Piece ids of every text as little-endian 4-byte numbers."""
         split = [(CHUNKS.findall(" " + t) if "  " in t or t[:1] == " " else t.split(" ")) if t else [] for t in texts]
         new = set().union(*split)
-        if len(self.words) + len(new) > KNOWN_WORDS:
+        if self.remembered > KNOWN_CHARACTERS:
             self.words.clear()
-        self.learn(new - self.words.keys())
+            self.remembered = 0
+        new -= self.words.keys()
+        self.remembered += sum(map(len, new))
+        self.learn(new)
         return [b"".join(map(self.words.__getitem__, s)) for s in split]
 
     def decode(self, ids: Iterable[int]) -> str:

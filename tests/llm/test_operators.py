@@ -105,7 +105,7 @@ def test_best_fit_matches_a_plain_search():
 
 def test_pieces_equal_the_library_and_decode_back(spark):
     from sentencepiece import SentencePieceProcessor
-    docs, _ = corpus(spark, ["  two  spaces ", "tab\tand\nline", "don't 12,5 % naïve"])
+    docs, _ = corpus(spark, ["  two  spaces ", "tab\tand\nline", "don't 12,5 % naïve", "longwordé" * 3000])
     encode = SentencePieceProcessor(model_file=pieces.default_model()).encode
     got = pieces.encode(docs).cache()
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
