@@ -11,10 +11,10 @@ MISSING = "(none)"
 
 
 def text_topic(text: str = "text") -> Column:
-    """A coarse topic from marks in the text: listings, legal notices, contact data or prose."""
+    """A coarse topic from marks in the text: listings, legal notices, contact data (also redacted) or prose."""
     body = F.coalesce(F.col(text), F.lit(""))
     return (F.when(body.contains(" | "), "listing").when(body.contains("icense"), "notice")
-            .when(body.contains("@"), "contact").otherwise("prose"))
+            .when(body.contains("@") | body.contains("[EMAIL]"), "contact").otherwise("prose"))
 
 
 def tempered_targets(cells: DataFrame, margin: str, power: float) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +18,11 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "random")
-#: Strings that could be keys, and those among them that are judged.
-STRING = re.compile(r"[A-Za-z0-9+/_=-]+")
+#: Strings that could be keys, and those among them that are long enough to be judged.
+KEY_CHARACTER = "[A-Za-z0-9+/_=-]"
 SHORTEST = 16
+STRING = re.compile(f"{KEY_CHARACTER}+")
+LONG_STRING = re.compile(f"(?<!{KEY_CHARACTER}){KEY_CHARACTER}{{{SHORTEST},}}")
 CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-."
 START = len(CHARACTERS)
 NUMBER = np.full(128, START, np.int64)
@@ -66,17 +70,18 @@ def fit(samples: DataFrame) -> np.ndarray:
 
 
 def labelled_samples(docs: DataFrame, max_documents: int = 20_000) -> DataFrame:
-    """``token, secret`` from about ``max_documents`` documents: values of known forms, and the other strings."""
+    """``token, secret`` from about ``max_documents`` documents: values of known forms, and all other strings."""
     def run(batches):
         for batch in batches:
             for part in slices(batch, "text"):
                 tokens, secret = [], []
                 for text in part.column(0).to_pylist():
-                    spans = [(s, e) for s, _, e in known_forms(text)]
+                    spans, between, at = sorted((s, e) for s, _, e in known_forms(text)), [], 0
+                    for start, end in spans:
+                        between.append(text[at:start])
+                        at = max(at, end)
                     values = [STRING.findall(text[s:e])[-1] for s, e in spans]
-                    for s, e in reversed(spans):
-                        text = text[:s] + " " + text[e:]
-                    others = [t for t in STRING.findall(text) if 6 <= len(t)][:200]
+                    others = [t for t in STRING.findall(" ".join([*between, text[at:]])) if len(t) >= 6]
                     tokens += values + others
                     secret += [True] * len(values) + [False] * len(others)
                 yield pa.RecordBatch.from_arrays([pa.array(tokens, pa.string()), pa.array(secret, pa.bool_())], names=["token", "secret"])
@@ -86,18 +91,16 @@ def labelled_samples(docs: DataFrame, max_documents: int = 20_000) -> DataFrame:
 
 def scan_text(text: str, ratio: np.ndarray, least: float) -> list[tuple[int, int, int]]:
     """All spans of one text by start and kind; random strings only where no known form lies."""
-    found = sorted(known_forms(text))
-    for word in {w for w in text.split() if len(w) >= SHORTEST}:
-        for part in STRING.finditer(word):
-            token = part.group()
-            if len(token) < SHORTEST or ratio[_moves(token)].sum() < least:
-                continue
-            at = text.find(word)
-            while at >= 0:
-                start, end = at + part.start(), at + part.end()
-                if not any(s < end and start < e for s, _, e in found):
-                    found.append((start, 3, end))
-                at = text.find(word, at + len(word))
+    found, judged = sorted(known_forms(text)), {}
+    starts, reach = [s for s, _, _ in found], list(accumulate((e for _, _, e in found), max))
+    for part in LONG_STRING.finditer(text):
+        token, before = part.group(), bisect_left(starts, part.end())
+        if before and reach[before - 1] > part.start():
+            continue
+        if token not in judged:
+            judged[token] = ratio[_moves(token)].sum() >= least
+        if judged[token]:
+            found.append((part.start(), 3, part.end()))
     return sorted(found)
 
 

@@ -143,6 +143,14 @@ def test_top_k_matches_all_products(spark):
     assert topk.top_k(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_secret_samples_take_whole_texts(spark):
+    names = [f"ordinary_name_{i}" for i in range(500)]
+    text = " ".join(["0123456789abcdef", *names, "token = made-up-value-1"])
+    got = secret_scan.labelled_samples(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")).collect()
+    assert {r.token for r in got if r.secret} == {"0123456789abcdef", "made-up-value-1"}
+    assert [r.token for r in got if not r.secret] == names
+
+
 def test_secrets(spark):
     draw = random.Random(4)
     key = "".join(draw.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=36))
