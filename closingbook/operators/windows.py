@@ -16,6 +16,8 @@ from closingbook.spec import AUCTION, PanelSpec
 
 C = F.col
 UNBOUNDED = Window.unboundedPreceding
+#: Entities of one tick that are ordered together.
+BLOCK = 1024
 
 
 def lag_values(df: DataFrame, cols: list[str], shifts: list[int], spec: PanelSpec = AUCTION,
@@ -48,11 +50,36 @@ def lag_forward_filled(df: DataFrame, cols: list[str], n_lags: int, spec: PanelS
     return df.withColumns(out)
 
 
+def tick_positions(df: DataFrame, spec: PanelSpec = AUCTION) -> DataFrame:
+    """Adds ``_at``, the 1-based place of a row by entity within its tick.
+
+    A tick holds any number of entities, so they are ranked in blocks of BLOCK ids, and each block starts
+    after the counted rows of the blocks before it.
+    """
+    tick = [spec.session, spec.tick]
+    blocked = df.withColumn("_block", F.floor(C(spec.entity) / BLOCK))
+    earlier = Window.partitionBy(*tick).orderBy("_block").rowsBetween(UNBOUNDED, -1)
+    starts = blocked.groupBy(*tick, "_block").agg(F.count(F.lit(1)).alias("_n")).select(
+        *tick, "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    rank = F.row_number().over(Window.partitionBy(*tick, "_block").orderBy(spec.entity))
+    return blocked.withColumn("_rank", rank).join(starts, [*tick, "_block"]) \
+        .withColumn("_at", C("_start") + C("_rank")).drop("_block", "_rank", "_start")
+
+
 def lag_cross_section(df: DataFrame, cols: list[str], shifts: list[int],
                       spec: PanelSpec = AUCTION) -> DataFrame:
-    """Values of the preceding entities (by id) within the same tick."""
-    w = spec.tick_window().orderBy(spec.entity)
-    return df.withColumns({f"{c}_lag_{k}": F.lag(C(c), k).over(w) for c in cols for k in shifts})
+    """Values of the preceding entities (by id) within the same tick.
+
+    Ticks are cut into runs of BLOCK rows; each run also gets the last rows of the run before it.
+    """
+    tick, reach = [spec.session, spec.tick], max(shifts)
+    place = C("_at") - 1
+    runs = F.when(place % BLOCK >= BLOCK - reach, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    spread = tick_positions(df, spec).withColumn("_ahead", F.explode(runs)) \
+        .withColumn("_run", F.floor(place / BLOCK) + C("_ahead"))
+    w = Window.partitionBy(*tick, "_run").orderBy("_at")
+    lagged = spread.withColumns({f"{c}_lag_{k}": F.lag(C(c), k).over(w) for c in cols for k in shifts})
+    return lagged.filter(C("_ahead") == 0).drop("_at", "_ahead", "_run")
 
 
 def diff_filled(df: DataFrame, cols: list[str], orders: int = 2, spec: PanelSpec = AUCTION,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from closingbook.functions import rowwise
 from closingbook.operators import windows as win
+from closingbook.operators.postprocess import per_tick
 from closingbook.operators.joins import asof_second_grid, with_entity_stats
 from closingbook.operators.joins import volume_regime as volume_regime_op
 from closingbook.plans.common import KEY, key_and, panel, with_weights
@@ -285,11 +286,9 @@ def forward_excess_return(spark: SparkSession, root: str) -> DataFrame:
     r = F.when(C("wap") == 0, F.lit(None).cast("double")).otherwise(F.try_divide(C("_wap_fwd"), C("wap")))
     df = df.withColumn("_r", r)
     use = C("_r").isNotNull() & C("stock_weights").isNotNull()
-    tick = AUCTION.tick_window()
-    num = F.sum(F.when(use, C("stock_weights") * C("_r"))).over(tick)
-    den = F.sum(F.when(use, C("stock_weights"))).over(tick)
-    index = F.when(den == 0, F.lit(None).cast("double")).otherwise(F.try_divide(num, den))
-    return key_and(df.withColumn("excess_return", (C("_r") - index) * 10000), ["excess_return"])
+    index = F.try_divide(F.sum(F.when(use, C("stock_weights") * C("_r"))), F.sum(F.when(use, C("stock_weights"))))
+    df = per_tick(df.select(*KEY, "_r", "stock_weights"), index.alias("_index"))
+    return key_and(df.withColumn("excess_return", (C("_r") - C("_index")) * 10000), ["excess_return"])
 
 
 FFILL_COLS = ["far_price", "near_price", "reference_price", "wap", "imbalance_size", "matched_size"]

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from closingbook.operators import windows as win
 from closingbook.plans.common import KEY
-from closingbook.session import input_tag, job_path
+from closingbook.session import exists, input_tag, job_path
 from closingbook.sources.schemas import AUCTION_BOOK
-from closingbook.sources.tables import first_published, grid_panel, nan_to_null, on_grid, read_table
+from closingbook.sources.tables import grid_panel, load_panel, on_grid, read_table
 from closingbook.spec import AUCTION
 
 C = F.col
@@ -66,22 +66,13 @@ def ingest_auction_book(spark: SparkSession, root: str, out: str | None = None)
 INCREMENTAL_COLUMNS = ["matched_size_shift_10", "reference_price_ret_10", "bid_price_diff_10",
                        "rolling_diff_bid_price_10"]
 LOOKBACK = 19  # a 10-row window of 10-row differences reaches 19 rows back
+TAIL_VALUES = ["matched_size", "reference_price", "bid_price"]
 
 
-def tail_features(df: DataFrame, carried_ref: DataFrame | None = None) -> DataFrame:
-    """The four incremental features along each stock's series in ``df``.
-
-    ``carried_ref`` (stock_id, _carry) seeds the forward fill of the reference price
-    for rows before the first non-null value in ``df``.
-    """
+def tail_features(df: DataFrame) -> DataFrame:
+    """The four incremental features along each stock's series in ``df``."""
     w = AUCTION.entity_window()
-    if carried_ref is not None:
-        df = df.join(carried_ref, "stock_id", "left")
-        seed = C("_carry")
-    else:
-        seed = F.lit(None).cast("double")
-    x = F.coalesce(F.last("reference_price", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)), seed)
-    df = df.withColumn("_x", x)
+    df = df.withColumn("_x", F.last("reference_price", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
     df = df.withColumns({
         "matched_size_shift_10": F.lag("matched_size", 10).over(w),
         "reference_price_ret_10": win.relative_change(C("_x"), F.lag("_x", 10).over(w)),
@@ -92,47 +83,45 @@ def tail_features(df: DataFrame, carried_ref: DataFrame | None = None) -> DataFr
         F.count("bid_price_diff_10").over(frame) == 10, F.avg("bid_price_diff_10").over(frame)))
 
 
+def series_tails(rows: DataFrame) -> DataFrame:
+    """Each stock's last LOOKBACK rows, the reference price filled forward.
+
+    The filled price carries what came before these rows, so nothing older is needed later.
+    """
+    so_far = AUCTION.entity_window().rowsBetween(Window.unboundedPreceding, 0)
+    newest = Window.partitionBy("stock_id").orderBy(C("date_id").desc(), C("seconds_in_bucket").desc())
+    return (rows.withColumns({"reference_price": F.last("reference_price", ignorenulls=True).over(so_far),
+                              "_back": F.row_number().over(newest)})
+            .filter(C("_back") <= LOOKBACK).select(*KEY, *TAIL_VALUES))
+
+
 def incremental_day_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Features of the newest day from that day, each stock's last 19 earlier rows and a carry.
+    """Features of the newest day from that day and the stored tails of the day before.
 
-    Reads the new day, then earlier days in growing steps only until every stock has
-    19 earlier rows (or its history ends). The carry is each stock's last non-null
-    reference price before its lookback rows. The day's partition is overwritten.
+    Each run leaves every stock's last rows behind for the next day, so an update reads the new day and
+    LOOKBACK rows a stock. Only the first run, or one after a skipped day, builds the tails from the history.
+    Rerunning a day overwrites its partition with the same rows. A corrected history needs a new ``out``.
     """
-    out = out or job_path(spark, "incremental_day_features")
+    out = out or job_path(spark, f"incremental_day_features-{input_tag(root)}")
     raw = read_table(spark, root, "auction_book").filter(on_grid("seconds_in_bucket"))
     new_day = raw.agg(F.max("date_id")).first()[0]
-    today = grid_panel(raw.filter(C("date_id") == new_day))
-    stocks = today.select("stock_id").distinct()
-    span = 1
-    while True:
-        lo = new_day - span
-        earlier = grid_panel(raw.filter((C("date_id") >= lo) & (C("date_id") < new_day))).join(stocks, "stock_id", "left_semi")
-        ranked = earlier.withColumn("_rn", F.row_number().over(
-            Window.partitionBy("stock_id").orderBy(C("date_id").desc(), C("seconds_in_bucket").desc())))
-        lookback = ranked.filter(C("_rn") <= LOOKBACK).drop("_rn")
-        short = lookback.groupBy("stock_id").count().filter(C("count") < LOOKBACK).count() + \
-            stocks.join(lookback.select("stock_id").distinct(), "stock_id", "left_anti").count()
-        if short == 0 or lo <= 0:
-            break
-        span *= 2
-    start = lookback.groupBy("stock_id").agg(F.min(F.struct("date_id", "seconds_in_bucket")).alias("_s"))
-    before = nan_to_null(raw.select("stock_id", "date_id", "seconds_in_bucket", "reference_price", "published_at")
-                         .filter(C("date_id") < new_day))
-    before = first_published(before).filter(C("reference_price").isNotNull()).join(start, "stock_id") \
-        .filter(F.struct("date_id", "seconds_in_bucket") < C("_s"))
-    carry = before.groupBy("stock_id").agg(
-        F.max_by("reference_price", F.struct("date_id", "seconds_in_bucket")).alias("_carry"))
-    rows = lookback.unionByName(today)
-    result = tail_features(rows, carry).filter(C("date_id") == new_day).select(*KEY, *INCREMENTAL_COLUMNS)
-    result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date_id").parquet(out)
-    back = spark.read.parquet(f"{out}/date_id={new_day}").withColumn("date_id", F.lit(new_day).cast("int"))
-    return back.select(*KEY, *INCREMENTAL_COLUMNS)
+    today = grid_panel(raw.filter(C("date_id") == new_day)).select(*KEY, *TAIL_VALUES)
+    if new_day is None:
+        return tail_features(today).select(*KEY, *INCREMENTAL_COLUMNS)
+    day_before = raw.filter(C("date_id") < new_day).agg(F.max("date_id")).first()[0]
+    earlier = f"{out}/tails/day={day_before}"
+    if not exists(spark, f"{earlier}/_SUCCESS"):
+        series_tails(grid_panel(raw.filter(C("date_id") < new_day))).write.mode("overwrite").parquet(earlier)
+    rows = spark.read.schema(today.schema).parquet(earlier).unionByName(today)
+    series_tails(rows).write.mode("overwrite").parquet(f"{out}/tails/day={new_day}")
+    path = f"{out}/features/date_id={new_day}"
+    tail_features(rows).filter(C("date_id") == new_day).select("stock_id", "seconds_in_bucket", *INCREMENTAL_COLUMNS) \
+        .write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).withColumn("date_id", F.lit(new_day).cast("int")).select(*KEY, *INCREMENTAL_COLUMNS)
 
 
 def incremental_day_features_full(spark: SparkSession, root: str) -> DataFrame:
     """The same features computed on the whole panel, for comparison."""
-    from closingbook.sources.tables import load_panel
     p = load_panel(spark, root)
     new_day = p.agg(F.max("date_id")).first()[0]
     return tail_features(p).filter(C("date_id") == new_day).select(*KEY, *INCREMENTAL_COLUMNS)

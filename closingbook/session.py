@@ -44,6 +44,14 @@ def job_path(spark: SparkSession, name: str, fresh: bool = False) -> str:
     return f"{base}/{name}{suffix}"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any file system that Spark reads."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
 def input_tag(root: str) -> str:
     """Short name of an input folder; local paths count as absolute, other addresses as they are."""
     full = root if "://" in root else os.path.abspath(root)

@@ -37,9 +37,6 @@ class PanelSpec:
     def session_window(self) -> WindowSpec:
         return Window.partitionBy(self.entity, self.session).orderBy(self.tick)
 
-    def tick_window(self) -> WindowSpec:
-        return Window.partitionBy(self.session, self.tick)
-
     def scope_window(self, scope: str) -> WindowSpec:
         if scope == "entity":
             return self.entity_window()

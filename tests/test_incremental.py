@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from closingbook.plans import ingest
+from closingbook.sources.tables import on_grid, read_table
 from tests.compare import assert_frames_match, spark_pdf
 
 
@@ -18,6 +21,20 @@ def test_incremental_day_matches_full_recompute(spark, sf001):
     assert_frames_match(again, want, key)
 
 
+def test_next_day_needs_only_the_stored_tails(spark, sf001):
+    """The second update sees a table without older history and still equals a full recompute."""
+    out, before, after = (tempfile.mkdtemp(prefix="closingbook-days-") for _ in range(3))
+    book = read_table(spark, sf001, "auction_book")
+    last, previous = [r[0] for r in book.filter(on_grid()).select("date_id").distinct().orderBy(F.desc("date_id")).limit(2).collect()]
+    book.filter(F.col("date_id") < last).write.parquet(f"{before}/auction_book.parquet")
+    book.filter(F.col("date_id") >= previous).write.parquet(f"{after}/auction_book.parquet")
+    ingest.incremental_day_features(spark, before, out=out)
+    got = spark_pdf(ingest.incremental_day_features(spark, after, out=out))
+    want = spark_pdf(ingest.incremental_day_features_full(spark, sf001))
+    assert want["reference_price_ret_10"].notna().any()
+    assert_frames_match(got, want, ["stock_id", "date_id", "seconds_in_bucket"])
+
+
 def test_ingest_quarantines_and_is_repeatable(spark, sf001):
     out = tempfile.mkdtemp(prefix="closingbook-ingest-")
     first = spark_pdf(ingest.ingest_auction_book(spark, sf001, out=out))
