@@ -10,6 +10,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from closingbook.llm.shared import map_texts, sampled, slices
@@ -40,10 +41,10 @@ def known_forms(text: str) -> Iterator[tuple[int, int, int]]:
             yield m.start(), kind, m.end()
 
 
-def _moves(token: str) -> np.ndarray:
-    """The steps from character to character, the first from the start, as numbers."""
-    own = NUMBER[np.frombuffer(token.encode("ascii"), np.uint8)]
-    return np.append(START, own[:-1]) * START + own
+def _moves(tokens: str) -> np.ndarray:
+    """The steps from character to character as numbers; the first of each token, after a blank, is from the start."""
+    own = NUMBER[np.frombuffer(tokens.encode("ascii"), np.uint8)]
+    return (np.append(START, own[:-1]) * START + own)[own != START]
 
 
 def fit(samples: DataFrame) -> np.ndarray:
@@ -54,9 +55,9 @@ def fit(samples: DataFrame) -> np.ndarray:
     """
     def run(batches):
         for batch in batches:
-            counts = np.zeros((2, (START + 1) * START), np.int64)
-            for token, secret in zip(*(c.to_pylist() for c in batch.columns)):
-                np.add.at(counts[int(secret)], _moves(token), 1)
+            tokens, secret = batch.columns
+            counts = np.stack([np.bincount(_moves(" ".join(tokens.filter(own).to_pylist())), minlength=(START + 1) * START)
+                               for own in (pc.invert(secret), secret)])
             kind, move = np.nonzero(counts)
             yield pa.RecordBatch.from_arrays([pa.array(kind), pa.array(move), pa.array(counts[kind, move])], names=["kind", "move", "n"])
 
