@@ -9,7 +9,30 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 ADDRESS = r"[0-9](?<![0-9][0-9])[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?<![0-9][0-9])(?<![0-9][ -][0-9])(?:[ -]?[0-9]){11,}+"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-ACCOUNT = r"[A-Z](?<![A-Za-z0-9][A-Z])[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
+#: The length of an account number in each country that has them.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account() -> str:
+    """An account number in group 1, as long as its country has them; other countries take the longest run of groups.
+
+    Only the first four characters are consumed, so the search goes on inside a number that fails its check.
+    """
+    def groups(length: int) -> str:
+        return f"(?: ?[A-Z0-9]{{4}}){{{length // 4 - 1}}}" + (f" ?[A-Z0-9]{{{length % 4}}}" if length % 4 else "")
+
+    known = [f"(?:{names.replace(' ', '|')})[0-9]{{2}}{groups(length)}" for length, names in ACCOUNT_LENGTHS.items()]
+    other = f"(?!{'|'.join(ACCOUNT_LENGTHS.values()).replace(' ', '|')})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?"
+    return f"[A-Z](?<![A-Za-z0-9][A-Z])(?<=(?=((?:{'|'.join([*known, other])})(?![A-Za-z0-9])))[A-Z])[A-Z][0-9]{{2}}"
+
+
+ACCOUNT = _account()
 
 #: Kinds in order: pattern, a character sequence that every match has, score, words nearby that raise it.
 KINDS = {
@@ -59,9 +82,10 @@ def confirmed(kind: str, match: Column) -> Column:
 
 
 def _located(text: Column, kind: str) -> Column:
-    """Confirmed matches with their places, from the lengths of the matches and of the text between them."""
+    """Confirmed matches with their places, from the lengths of what the pattern consumes and of the text between."""
     pattern, mark, score, words = KINDS[kind]
-    parts = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+    group = 1 if kind == "iban" else 0
+    parts = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(group)),
                        lambda gap, match: F.struct(F.length(gap).cast("long").alias("gap"), match.alias("match")))
     none = F.expr("cast(array() as array<struct<start: bigint, match: string>>)")
 
@@ -69,7 +93,8 @@ def _located(text: Column, kind: str) -> Column:
         start, match = done["at"] + part["gap"], part["match"]
         good = match.isNotNull() & confirmed(kind, match)
         own = F.array(F.struct(start.alias("start"), match.alias("match")))
-        return F.struct((start + F.coalesce(F.length(match), F.lit(0))).alias("at"),
+        consumed = F.lit(4) if group else F.coalesce(F.length(match), F.lit(0))
+        return F.struct((start + consumed).alias("at"),
                         F.when(good, F.concat(done["found"], own)).otherwise(done["found"]).alias("found"))
 
     found = F.aggregate(parts, F.struct(F.lit(0).cast("long").alias("at"), none.alias("found")), add, lambda done: done["found"])
@@ -96,8 +121,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """``doc_id, spans`` for every row: what the patterns propose and the checks confirm, in code points.
 
     Cards must pass the Luhn check, account numbers the mod-97 check, and words shortly before a span raise its
-    score. Matches that fail are dropped without another try. Null and empty texts have no spans;
-    repeated rows stay; other columns are ignored.
+    score. Matches that fail are dropped without another try, but account numbers are also sought inside them.
+    Null and empty texts have no spans; repeated rows stay; other columns are ignored.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     return rows.select("doc_id", spans_of(F.col("text")).alias("spans"))

@@ -193,6 +193,15 @@ def test_personal_data(spark):
     assert clean[4] == "a" * 50_000
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    numbers = ["ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "AT611904300234573201", "NO93 8601 1117 947", "DE89 3704 0044 0532 0130 00"]
+    after = [" BIC X", " BANK", " 12", " A1", ", or", ""]
+    texts = [n + a for n in numbers for a in after] + [f"PL00 1234 {n}" for n in numbers]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans if s.kind == "iban"] for r in personal.find_personal_data(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == [[n] for n in numbers for _ in after] + [[n] for n in numbers]
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer folder")
 def test_pipeline_stages_take_odd_rows(spark, tmp_path):
     docs, labels = corpus(spark)
