@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_right
 from collections.abc import Iterator
 from hashlib import sha256
 from itertools import accumulate
@@ -90,26 +90,41 @@ def labelled_samples(docs: DataFrame, max_documents: int = 20_000) -> DataFrame:
     return sampled(docs.filter("text is not null"), max_documents).select("text").mapInArrow(run, "token string, secret boolean")
 
 
+def _unknown(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """Start and end of what the sorted known forms leave of every long string, if it is still long enough."""
+    first = 0
+    reach = list(accumulate((e for _, _, e in known), max))
+    for part in LONG_STRING.finditer(text):
+        at, end = part.span()
+        first = bisect_right(reach, at, first)
+        for i in range(first, len(known)):
+            if known[i][0] >= end:
+                break
+            if known[i][0] - at >= SHORTEST:
+                yield at, known[i][0]
+            at = max(at, reach[i])
+        if end - at >= SHORTEST:
+            yield at, end
+
+
 def scan_text(text: str, ratio: np.ndarray, least: float) -> list[tuple[int, int, int]]:
     """All spans of one text by start and kind; random strings only where no known form lies."""
     found, judged = sorted(known_forms(text)), {}
-    starts, reach = [s for s, _, _ in found], list(accumulate((e for _, _, e in found), max))
-    for part in LONG_STRING.finditer(text):
-        token, before = part.group(), bisect_left(starts, part.end())
-        if before and reach[before - 1] > part.start():
-            continue
+    random = []
+    for start, end in _unknown(text, found):
+        token = text[start:end]
         if token not in judged:
             judged[token] = ratio[_moves(token)].sum() >= least
         if judged[token]:
-            found.append((part.start(), 3, part.end()))
-    return sorted(found)
+            random.append((start, 3, end))
+    return sorted(found + random)
 
 
 def scan(docs: DataFrame, ratio: np.ndarray, least: float = 12.0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Find secrets in every row: ``doc_id``, counts of the known forms, and ``spans(kind, start, end)`` in code points.
 
-    A string of SHORTEST or more characters outside the known forms counts as random if its log-likelihood ratio
-    is at least ``least``. Null texts have no spans; repeated rows stay; other columns are ignored.
+    What the known forms leave of a string counts as random if it has SHORTEST or more characters and its
+    log-likelihood ratio is at least ``least``. Null texts have no spans; repeated rows stay; other columns are ignored.
     """
     def run(texts: list[str], _) -> list[pa.Array]:
         found = [scan_text(t, ratio, least) for t in texts]

@@ -163,6 +163,11 @@ def test_secrets(spark):
     assert [(s.kind, text[s.start:s.end]) for s in got[1].spans] == [
         ("assign", f'Token = "{"0a1b" * 5}'), ("hex", "0a1b" * 5), ("access", f"AKIA{'A1' * 8}"), ("random", key)]
     assert (got[1].n_assign, got[1].n_access, got[1].n_hex) == (1, 1, 1) and got[2].spans == []
+    name = "0123456789abcdef"
+    for joined in (f"/hooks/{name}/{key}", f"{name}_{key}", f"{key}/{name}", f"{key}={name}-{name}_{key}"):
+        spans = secret_scan.scan_text(f"see {joined} there", ratio, 12.0)
+        assert "".join(f"see {joined} there"[s:e] for s, k, e in spans if k == 3).count(key) == joined.count(key)
+        assert sum(k == 2 for _, k, _ in spans) == joined.count(name)
 
 
 def test_mixing_meets_its_targets(spark):
