@@ -12,10 +12,13 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable
+from hashlib import sha256
+from operator import eq
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from closingbook.llm.shared import map_texts
@@ -60,6 +63,7 @@ class Pieces:
         self.found.make_automaton()
         self.longest = max(map(len, self.ids))
         self.names = {i: piece for piece, i in self.ids.items()}
+        self.table = pa.array(self.written, pa.binary())
         self.pairs: dict[int, bool] = {}
         self.words: dict[str, bytes] = {}
         self.remembered = 0
@@ -138,8 +142,12 @@ class Pieces:
         self.learn(new)
         return [b"".join(map(self.words.__getitem__, s)) for s in split]
 
-    def decode(self, ids: Iterable[int]) -> str:
-        return b"".join(map(self.written.__getitem__, ids)).decode("utf-8", "replace")[1:]
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        """The text of every list of ids; null lists give an empty text."""
+        sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+        offsets = pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32())
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, self.table.take(ids.flatten())), b"")
+        return [text.decode("utf-8", "replace")[1:] for text in joined.to_pylist()]
 
 
 _loaded: dict[bytes, Pieces] = {}
@@ -158,6 +166,12 @@ def read_model(path: str | None) -> bytes:
         return file.read()
 
 
+def _lists(ids: list[bytes]) -> pa.ListArray:
+    """Ids written as 4-byte numbers, as one list for each text."""
+    offsets = np.concatenate(([0], np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)) // 4))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+
+
 def encode(docs: DataFrame, model_path: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_pieces, piece_ids`` of every row's whole text.
 
@@ -168,16 +182,32 @@ def encode(docs: DataFrame, model_path: str | None = None, id_col: str = "doc_id
     model = read_model(model_path)
 
     def run(texts: list[str], _) -> list[pa.Array]:
-        ids = loaded(model).encode(texts)
-        counts = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        offsets = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
-        values = pa.array(np.frombuffer(b"".join(ids), np.int32))
-        return [pa.array(counts), pa.ListArray.from_arrays(pa.array(offsets), values)]
+        ids = _lists(loaded(model).encode(texts))
+        return [pc.list_value_length(ids).cast(pa.int64()), ids]
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return map_texts(rows, run, "doc_id long, n_pieces long, piece_ids array<int>", size=8 << 20)
 
 
+def round_trip(docs: DataFrame, model_path: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """What ``encode`` gives, and of the text decoded from the ids its SHA-256 and whether it is the text of the row.
+
+    Null texts count as empty. Only texts with a literal U+2581 come back changed.
+    """
+    model = read_model(model_path)
+
+    def run(texts: list[str], _) -> list[pa.Array]:
+        ids = _lists(loaded(model).encode(texts))
+        decoded = loaded(model).decode(ids)
+        digests = [sha256(text.encode()).hexdigest() for text in decoded]
+        return [pc.list_value_length(ids).cast(pa.int64()), ids, pa.array(digests, pa.string()),
+                pa.array(map(eq, decoded, texts), pa.bool_())]
+
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    return map_texts(rows, run, "doc_id long, n_pieces long, piece_ids array<int>, decoded_sha256 string, restored boolean",
+                     size=8 << 20)
+
+
 def decode(encoded: DataFrame, model_path: str | None = None, id_col: str = "doc_id",
            ids_col: str = "piece_ids") -> DataFrame:
     """``doc_id, text`` from piece ids; null ids give an empty text."""
@@ -185,7 +215,7 @@ def decode(encoded: DataFrame, model_path: str | None = None, id_col: str = "doc
 
     def run(batches):
         for batch in batches:
-            texts = [loaded(model).decode(ids or []) for ids in batch.column(1).to_pylist()]
+            texts = loaded(model).decode(batch.column(1))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["doc_id", "text"])
 
     return encoded.select(F.col(id_col).cast("long").alias("doc_id"), F.col(ids_col).alias("ids")).mapInArrow(

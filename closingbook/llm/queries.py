@@ -35,8 +35,8 @@ def language_id(spark: SparkSession, root: str) -> DataFrame:
 
 
 def piece_ids(spark: SparkSession, root: str) -> DataFrame:
-    """SentencePiece ids of every document."""
-    return pieces.encode(table(spark, root, "documents"))
+    """SentencePiece ids of every document, and whether they decode to its text."""
+    return pieces.round_trip(table(spark, root, "documents"))
 
 
 def trusted_perplexity(spark: SparkSession, root: str) -> DataFrame:

@@ -9,13 +9,14 @@ import os
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from closingbook.llm import language, line_rules, mixing, packing, perplexity, personal, pieces, secret_scan, topk
+from closingbook.llm import language, line_rules, mixing, packing, perplexity, personal, pieces, queries, secret_scan, topk
 
 ODD = [None, "", " \n\t", "é漢🙂", "x" * 50_000, "word " * 20_000, "a\n" * 5_000]
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score int, kept string"
@@ -114,6 +115,17 @@ def test_pieces_equal_the_library_and_decode_back(spark):
     assert all(r.text == texts[r.doc_id] for r in pieces.decode(got).collect())
 
 
+def test_documents_come_back_from_their_pieces(spark, tmp_path):
+    docs, _ = corpus(spark, ["  two  spaces ", "a\u2581b"])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    texts = {r.doc_id: r.text or "" for r in docs.collect()}
+    got = queries.piece_ids(spark, str(tmp_path)).collect()
+    assert len(got) == docs.count()
+    for r in got:
+        text = texts[r.doc_id].replace("\u2581", " ")
+        assert r.decoded_sha256 == sha256(text.encode()).hexdigest() and r.restored == (text == texts[r.doc_id])
+
+
 def test_probabilities_sum_to_one_and_judge(spark):
     docs, labels = corpus(spark)
     texts = spark.createDataFrame([("abcabdabcabe",), ("bcbcaabbcc",)], "text string")
