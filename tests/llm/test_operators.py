@@ -130,14 +130,32 @@ def test_probabilities_sum_to_one_and_judge(spark):
     docs, labels = corpus(spark)
     texts = spark.createDataFrame([("abcabdabcabe",), ("bcbcaabbcc",)], "text string")
     counts = perplexity.ngram_counts(texts)
-    context = ord("a") << 16 | ord("b") << 8 | ord("c") << 0
-    every = spark.range(256).select((F.lit(context << 8).cast("long") + F.col("id")).alias("code"))
+    context = ord("a") << 32 | ord("b") << 16 | ord("c") << 0
+    every = spark.range(1 << 16).select((F.lit(context << 16).cast("long") + F.col("id")).alias("code"))
     assert abs(perplexity.probabilities(every, counts).agg(F.sum("p")).first()[0] - 1) < 1e-9
     got = {r.doc_id: r for r in perplexity.classify(docs, labels).collect()}
     assert np.mean([got[i].kept == (not (i % 4 == 3 or i % 8 == 0)) for i in range(160)]) > 0.95
     assert got[1000].perplexity is None and not got[1000].kept
 
 
+def test_shuffled_words_read_worse(spark):
+    draw = random.Random(5)
+    words = ["".join(draw.choices(["ba", "do", "漢字", "мир", "lu"], k=3)) for _ in range(60)]
+    after = {w: draw.sample(words, 2) for w in words}
+
+    def text() -> list[str]:
+        chosen = [draw.choice(words)]
+        while len(chosen) < 80:
+            chosen.append(draw.choice(after[chosen[-1]]))
+        return chosen
+
+    trusted = spark.createDataFrame([(" ".join(text()),) for _ in range(100)], "text string")
+    plain = [text() for _ in range(20)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(plain)] + [(100 + i, " ".join(draw.sample(t, len(t)))) for i, t in enumerate(plain)]
+    got = dict(perplexity.perplexity(spark.createDataFrame(rows, "doc_id long, text string"), trusted).collect())
+    assert max(got[i] for i in range(20)) * 1.2 < min(got[100 + i] for i in range(20))
+
+
 def test_top_k_matches_all_products(spark):
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(400, 8)).round(2)
