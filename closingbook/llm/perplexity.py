@@ -285,11 +285,10 @@ def trusted_text(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return likely.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left_semi")
 
 
-def classify(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, slack: float = 1.5) -> DataFrame:
+def classify(docs: DataFrame, labels: DataFrame, quantile: float = 0.99) -> DataFrame:
     """``doc_id, lang, perplexity, threshold, kept`` for every row of ``docs(doc_id, text, lang)``.
 
-    A document is kept if its perplexity is at most ``slack`` times the ``quantile`` of the trusted documents in its
-    language. One in five trusted documents is held out of the model for that, since the model knows the word pairs of
+    A document is kept if its perplexity is at most the ``quantile`` of the trusted documents in its language. One in five trusted documents is held out of the model for that, since the model knows the word pairs of
     the others. Languages without such documents take the quantile over all of them. Documents without text
     have no perplexity and are not kept. Without trusted documents every document with text is kept.
     """
@@ -298,7 +297,7 @@ def classify(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, slack:
     found = stored(docs.select("doc_id", "lang").join(perplexity(docs, trusted_text(docs, labels.filter(~held_out))), "doc_id", "left"))
     good = labels.filter("quality = 1 and coalesce(toxic, 0) = 0").filter(held_out).select("doc_id").distinct()
     measured = found.join(good, "doc_id", "left_semi").filter("perplexity is not null")
-    bound = (slack * F.percentile_approx("perplexity", quantile, 10_000)).alias("own")
+    bound = F.percentile_approx("perplexity", quantile, 10_000).alias("own")
     general = measured.agg(bound).first()[0]
     limits = measured.filter("lang is not null").groupBy("lang").agg(bound)
     threshold = F.coalesce("own", F.lit(float("inf") if general is None else general))
