@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from closingbook.llm import (
-    language, line_rules, mixing, packing, perplexity, personal, pieces, secret_scan, simhash, topk,
+    alignment, language, line_rules, mixing, packing, perplexity, personal, pieces, secret_scan, sharding, simhash, topk,
 )
 from closingbook.llm.shared import table
 
@@ -77,3 +77,20 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["kind"].isin(*personal.BASE))
     return found.select("doc_id", *map(count, personal.BASE), F.sha2(span_text(base), 256).alias("base_sha256"), span_text("spans").alias("spans"),
                         F.col("spans.score").alias("scores"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Where the tokens of two vocabularies cover the same bytes of every document, and how common their links are."""
+    found = alignment.align(table(spark, root, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    b_size = alignment.size(alignment.default_tokenizers()[1])
+    return alignment.score_links(found.withColumn("groups_sha256", digest).drop("groups"), b_size)
+
+
+def byte_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Deal all documents into 16 shards of nearly equal bytes, copies side by side."""
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, root, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("key"))
+    return sharding.into_shards(docs, 16).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
