@@ -12,21 +12,17 @@ from __future__ import annotations
 
 import json
 import os
-from functools import cache, reduce
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, functions as F
 
-from closingbook.llm.shared import slices, stored
+from closingbook.llm.packed import key_counts, looked_up_sums, pack
+from closingbook.llm.shared import BYTE_LEVEL_SPLIT, slices, stored
 
-#: How the byte-level vocabulary splits a text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Ends tried one by one around the middle of an interval before the whole interval is searched.
 NEAR = 8
-#: Linked pairs that a worker counts before it hands them on, and pairs of ids that one lookup table holds.
-COUNTED, TABLE_PAIRS = 4_000_000, 16_000_000
 
 
 class ByteLevel:
@@ -45,7 +41,7 @@ class ByteLevel:
             if all(c in written for c in token):
                 self.bytes[i] = bytes(written[c] for c in token)
         ranks = {b: i for i, b in enumerate(self.bytes) if b and i not in special}
-        self.encoding = tiktoken.Encoding("byte level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("byte level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.asarray(self.encoding.encode_ordinary(" " + t), np.int64) for t in texts]
@@ -143,19 +139,6 @@ def _group_texts(a: np.ndarray, b: np.ndarray, cuts: np.ndarray, b_cuts: np.ndar
     return pa.LargeStringArray.from_buffers(len(docs), pa.py_buffer(offsets), pa.py_buffer(data[data != 0]))
 
 
-def _pack(links: np.ndarray) -> bytes:
-    """Sorted numbers as their differences, in compressed planes of bytes."""
-    steps = np.diff(links, prepend=0).astype("<u8")
-    return zstandard.compress(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T[:5]).tobytes(), 1)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(5, -1)
-    steps = np.zeros((planes.shape[1], 8), np.uint8)
-    steps[:, :5] = planes.T
-    return np.cumsum(steps.view("<i8").ravel())
-
-
 def _align(texts: list[str | None], a: ByteLevel | PieceLevel, b: ByteLevel | PieceLevel) -> list[pa.Array]:
     """The columns of ``align`` for some texts."""
     coded = [(x, y) if t and all(b"".join(map(side.bytes.__getitem__, ids.tolist())) == b" " + t.encode() for side, ids in ((a, x), (b, y)))
@@ -182,7 +165,7 @@ def _align(texts: list[str | None], a: ByteLevel | PieceLevel, b: ByteLevel | Pi
     other = np.arange(width.sum()) + np.repeat(first - start, width)
     links = np.repeat(a_ids, width) * len(b.bytes) + b_ids[other]
     edges = np.append(0, np.cumsum(width)[np.cumsum(n_a)[docs] - 1])
-    packed = iter([_pack(np.sort(links[s:e])) for s, e in zip(edges, edges[1:])])
+    packed = iter([pack(np.sort(links[s:e])) for s, e in zip(edges, edges[1:])])
     groups = _group_texts(a_ids, b_ids, cuts, b_cuts, last, docs, max(len(a.bytes), len(b.bytes))).cast(pa.string())
     return [*map(pa.array, (n_a, n_b, n_groups, n_a + n_b - n_groups)), groups, pa.array([next(packed) if d else b"" for d in docs], pa.binary())]
 
@@ -208,62 +191,16 @@ def align(docs: DataFrame, a_path: str | None = None, b_path: str | None = None)
     return rows.mapInArrow(run, "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, links binary")
 
 
-def link_counts(aligned: DataFrame) -> DataFrame:
-    """``pair, n``: how often each pair of ids is linked in all of ``aligned(links)``."""
-    def run(batches):
-        held, size = [], 0
-
-        def counted():
-            pairs, n = np.unique(np.concatenate([np.zeros(0, np.int64), *held]), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
-
-        for batch in batches:
-            for packed in batch.column(0).to_pylist():
-                if packed:
-                    held.append(_unpack(packed))
-                    size += len(held[-1])
-                if size >= COUNTED:
-                    yield counted()
-                    held, size = [], 0
-        yield counted()
-
-    return aligned.select("links").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-
-
-def _looked_up(aligned: DataFrame, table: pa.Table) -> DataFrame:
-    """``row, n_best, count_sum`` over the links of each row whose pair is in ``table(pair, n, best)``."""
-    order = np.argsort(pairs := table.column("pair").to_numpy())
-    counts = np.where(table.column("best").to_numpy(), -1, 1) * table.column("n").to_numpy()
-    model = aligned.sparkSession.sparkContext.broadcast((np.append(pairs[order], np.iinfo(np.int64).max), np.append(counts[order], 0)))
-
-    def run(batches):
-        pairs, counts = model.value
-        for batch in batches:
-            best, total = [], []
-            for packed in batch.column(1).to_pylist():
-                links = _unpack(packed)
-                at = np.searchsorted(pairs, links)
-                found = np.where(pairs[at] == links, counts[at], 0)
-                best.append(np.count_nonzero(found < 0))
-                total.append(np.abs(found).sum())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(best, pa.int64()), pa.array(total, pa.int64())],
-                                             names=["row", "n_best", "count_sum"])
-
-    return aligned.filter("n_links > 0").select("row", "links").mapInArrow(run, "row long, n_best long, count_sum long")
-
-
 def score_links(aligned: DataFrame, b_size: int) -> DataFrame:
     """``aligned`` with ``n_best`` and ``count_sum`` in place of ``links``, which are packed with a vocabulary of ``b_size`` ids.
 
     ``count_sum`` adds up the corpus-wide counts of a row's linked pairs. ``n_best`` counts the links whose pair is the
-    most frequent one of its second id; several may be. The pairs are bounded by the two vocabularies, not by the
-    corpus. Workers get at most TABLE_PAIRS of them at a time, and every further table takes one more pass.
+    most frequent one of its second id; several may be. The pairs are bounded by the two vocabularies, not by the corpus.
     """
     rows = stored(aligned.withColumn("row", F.monotonically_increasing_id()))
-    counts = stored(link_counts(rows).withColumn("b", F.col("pair") % b_size))
+    counts = stored(key_counts(rows, "links").withColumn("b", F.col("key") % b_size))
     highest = counts.groupBy("b").agg(F.max("n").alias("most"))
-    judged = counts.join(highest, "b").select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
-    tables = 1 + counts.count() // TABLE_PAIRS
-    sums = [_looked_up(rows, judged.filter(F.pmod(F.xxhash64("pair"), F.lit(tables)) == i).toArrow()) for i in range(tables)]
-    scores = reduce(DataFrame.unionByName, sums).groupBy("row").agg(*(F.sum(c).alias(c) for c in ("n_best", "count_sum")))
-    return rows.drop("links").join(scores, "row", "left").drop("row").fillna(0, ["n_best", "count_sum"])
+    table = counts.join(highest, "b").select("key", (F.col("n") == F.col("most")).cast("long").alias("n_best"), F.col("n").alias("count_sum"))
+    sums = looked_up_sums(rows.filter("n_links > 0"), "links", table)
+    return rows.drop("links").join(sums, "row", "left").select(
+        *(c for c in aligned.columns if c != "links"), *(F.coalesce(F.col(c).cast("long"), F.lit(0)).alias(c) for c in ("n_best", "count_sum")))

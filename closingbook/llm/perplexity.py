@@ -1,107 +1,70 @@
-"""Quality classifier: perplexity under a word-pair model of trusted text.
+"""Quality classifier: perplexity under a token-pair model of trusted text.
 
-The model is interpolated modified Kneser-Ney over pairs of words, with a character n-gram model below it that spells
-the words trusted text does not have. It grows with trusted text, and its counts live in tables, never in one process.
+The model is interpolated modified Kneser-Ney over pairs of tokens of a public byte-level vocabulary, which spells any
+text. Pairs are counted over all trusted text and grow with it. What belongs to single tokens has a row for each id
+of the vocabulary at most, so it reaches every worker; the counts of pairs are joined table by table.
 
-A document's log probability is that of spelling all its words, plus a correction for every word and every pair
-that trusted text has. Only the corrections are looked up, shard by shard, by compact profiles of the documents.
+A document's log probability is that of its tokens after any token, plus a correction for each pair that trusted text has.
 """
 
 from __future__ import annotations
 
-import re
-from hashlib import blake2b
-from itertools import chain
-from math import isqrt, log
-from zlib import crc32
+import base64
+import os
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import StructType
 
-from closingbook.llm.shared import numbered, slices, stored
+from closingbook.llm.packed import key_counts, looked_up_sums, pack
+from closingbook.llm.shared import BYTE_LEVEL_SPLIT, slices, stored
 
-#: Characters are UTF-16 units, so that four of them fit a number and none share a code.
-ORDER, BITS = 4, 16
-ALPHABET = 1 << BITS
 BUCKETS = 1 << 20
-KEYS = (1 << 50) - 1
-#: Letters of scripts that put no spaces between words; up to two of them count as a word.
-UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
-#: Words, numbers and signs with the space before them: together they are the whole text.
-WORD = re.compile(rf"\s?(?:[^\W{UNSPACED}]+|[{UNSPACED}]{{1,2}}|[^\w\s])|\s")
-END = "\0"
 
 
-def _words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """The text number and the word number of every word, and the different words. Each text starts with an empty word."""
-    found = [["", *WORD.findall(t)] for t in texts]
-    coded = pa.array(list(chain.from_iterable(found)), pa.string()).dictionary_encode()
-    text = np.repeat(np.arange(len(texts)), np.fromiter(map(len, found), np.int64, len(found)))
-    return text, coded.indices.to_numpy().astype(np.int64), coded.dictionary.to_pylist()
+def default_vocabulary() -> str:
+    """A byte-level vocabulary for many languages in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
-def _hashes(words: list[str]) -> np.ndarray:
-    return np.frombuffer(b"".join(blake2b(w.encode(), digest_size=8).digest() for w in words), np.int64)
+@cache
+def vocabulary(path: str):
+    """The ``tiktoken`` encoding in a file of ranks, loaded once per worker."""
+    import tiktoken
 
+    with open(path, "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    return tiktoken.Encoding("tokens", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-def _pairs(word: np.ndarray) -> np.ndarray:
-    """Each word with the one after it; the last of a text is followed by the empty word that starts the next."""
-    return word << 32 | np.roll(word, -1)
 
+def token_pairs(docs: DataFrame, path: str) -> DataFrame:
+    """``kept, pairs, n, row`` for every row of ``docs``: the other columns than ``text``, and the row's packed token pairs.
 
-def _codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The text number and the n-gram code that ends at each character. Before a text stand zeros."""
-    units, blank = [t.encode("utf-16-le") for t in texts], bytes(2 * (ORDER - 1))
-    own = np.frombuffer(blank.join([b"", *units]), "<u2").astype(np.uint64)
-    code = own.copy()
-    for back in range(1, ORDER):
-        code[back:] |= own[:-back] << np.uint64(BITS * back)
-    lengths = np.fromiter(map(len, units), np.int64, len(units)) // 2
-    text = np.repeat(np.arange(len(texts)), lengths)
-    return text, code[np.arange(len(text)) + (ORDER - 1) * (text + 1)].view(np.int64)
-
-
-def ngram_counts(docs: DataFrame, spelled: bool = False) -> DataFrame:
-    """``code, n``: how often each n-gram occurs in ``docs(text)``, or if ``spelled`` in the different words of its parts."""
-    def run(batches):
-        for batch in batches:
-            for part in slices(batch, "text"):
-                texts = [t or "" for t in part.column(0).to_pylist()]
-                texts = [w + END for w in _words(texts)[2]] if spelled else texts
-                found, n = np.unique(_codes(texts)[1], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["code", "n"])
-
-    return docs.select("text").mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-
-
-def different_words(docs: DataFrame) -> DataFrame:
-    """``text``: every word of ``docs(text)`` once."""
-    def run(batches):
-        for batch in batches:
-            for part in slices(batch, "text"):
-                yield pa.RecordBatch.from_arrays([pa.array(_words([t or "" for t in part.column(0).to_pylist()])[2], pa.string())], names=["text"])
-
-    return docs.select("text").mapInArrow(run, "text string").distinct()
-
-
-def pair_counts(docs: DataFrame) -> DataFrame:
-    """``context, word, n``: how often each word follows another in ``docs(text)``, as hashes."""
+    A pair of ids is the number ``first * size + second``, where ``size`` counts the ids and one more that stands before
+    and after every text. Null and empty texts have no pairs.
+    """
     def run(batches):
+        encoding = vocabulary(path)
+        edge = encoding.n_vocab
         for batch in batches:
             for part in slices(batch, "text"):
-                _, word, words = _words([t or "" for t in part.column(0).to_pylist()])
-                found, n = np.unique(_pairs(word), return_counts=True)
-                own = _hashes(words)
-                yield pa.RecordBatch.from_arrays([pa.array(own[found >> 32]), pa.array(own[found & 0xFFFFFFFF]), pa.array(n)],
-                                                 names=["context", "word", "n"])
+                packed, sizes = [], []
+                for text in part.column(1).to_pylist():
+                    ids = np.array([edge, *encoding.encode_ordinary(text), edge] if text else [], np.int64)
+                    pairs = np.sort(ids[:-1] * (edge + 1) + ids[1:])
+                    packed.append(pack(pairs) if text else None)
+                    sizes.append(len(pairs))
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(packed, pa.binary()), pa.array(sizes, pa.int64())], names=["kept", "pairs", "n"])
 
-    return docs.select("text").mapInArrow(run, "context long, word long, n long").groupBy("context", "word").agg(F.sum("n").alias("n"))
+    rows = docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("kept"), "text")
+    schema = StructType([rows.schema["kept"]]).add("pairs", "binary").add("n", "long")
+    return rows.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id())
 
 
 def _discount(counts: DataFrame) -> Column:
-    """What modified Kneser-Ney takes off a count of ``n``, from how many n-grams occur one to four times."""
+    """What modified Kneser-Ney takes off a count of ``n``, from how many keys occur one to four times."""
     few = dict(counts.filter("n <= 4").groupBy("n").count().collect())
     ones, twos = few.get(1, 0), few.get(2, 0)
     ratio = ones / (ones + 2 * twos) if ones and twos else 0.5
@@ -109,198 +72,74 @@ def _discount(counts: DataFrame) -> Column:
     return F.when(F.col("n") == 1, off[0]).when(F.col("n") == 2, off[1]).otherwise(off[2])
 
 
-def probabilities(used: DataFrame, counts: DataFrame, order: int = ORDER) -> DataFrame:
-    """``code, p`` for every n-gram in ``used(code)``: the chance of its last character after the others.
+class PairModel:
+    """Interpolated modified Kneser-Ney from ``counts(key, n)`` of token pairs, with ``size`` ids.
 
-    The highest order counts occurrences in trusted text, lower ones count the different characters before
-    an n-gram. Each order adds what it has discounted times the probability of the order below.
-    """
-    if not order:
-        return used.select("code", F.lit(1.0 / ALPHABET).alias("p"))
-    suffix = F.col("code").bitwiseAND(F.lit((1 << BITS * (order - 1)) - 1))
-    context = F.shiftrightunsigned("code", BITS)
-    below = probabilities(used.select(suffix.alias("code")).distinct(),
-                          stored(counts.groupBy(suffix.alias("code")).agg(F.count("*").alias("n"))), order - 1)
-    off = _discount(counts)
-    contexts = counts.groupBy(context.alias("context")).agg(F.sum("n").alias("total"), F.sum(off).alias("spare"))
-    joined = (used.join(counts, "code", "left").withColumns({"context": context, "suffix": suffix})
-              .join(contexts, "context", "left").join(below.withColumnRenamed("code", "suffix"), "suffix"))
-    own = F.coalesce((F.col("n") - off) / F.col("total"), F.lit(0.0))
-    rest = F.coalesce(F.col("spare") / F.col("total"), F.lit(1.0))
-    return stored(joined.select("code", (own + rest * F.col("p")).alias("p")))
-
-
-def _spelling(words: list[str], codes: np.ndarray, logs: np.ndarray) -> np.ndarray:
-    """The log probability of each word's characters and its end."""
-    word, code = _codes([w + END for w in words])
-    return np.bincount(word, logs[np.searchsorted(codes, code)], minlength=len(words))
-
-
-class Spelling:
-    """The character model of the different words in trusted text, for all n-grams in the words of ``docs``."""
-
-    def __init__(self, docs: DataFrame, words: DataFrame):
-        ended = words.select(F.concat("text", F.lit(END)).alias("text"))
-        counts = stored(ngram_counts(ended))
-        used = stored(ngram_counts(docs, spelled=True).select("code").union(counts.select("code")).distinct())
-        found = probabilities(used, counts).select("code", F.log("p").cast("float").alias("log_p")).toArrow()
-        codes, logs = found.column(0).to_numpy(), found.column(1).to_numpy()
-        order = np.argsort(codes)
-        self.model = docs.sparkSession.sparkContext.broadcast((codes[order], logs[order]))
-
-    def of(self, words: DataFrame) -> DataFrame:
-        """``word, spelled``: the hash and the log probability of each of ``words(text)``."""
-        model = self.model
-
-        def run(batches):
-            for batch in batches:
-                own = batch.column(0).to_pylist()
-                yield pa.RecordBatch.from_arrays([pa.array(_hashes(own)), pa.array(_spelling(own, *model.value))], names=["word", "spelled"])
-
-        return words.select("text").mapInArrow(run, "word long, spelled double")
-
-
-def corrections(pairs: DataFrame, spelled: DataFrame) -> tuple[DataFrame, float]:
-    """``key, value``: what each word and pair of trusted text adds to the log probability of spelling its words.
-
-    Also returns the log of the share that words unknown to trusted text have; it belongs to every word. A word's own
-    value includes the share that it leaves, as the word before, to words that never follow it.
+    ``after[a] + alone[b]`` is the log probability of ``b`` after ``a`` for a pair that was not counted. ``corrections``
+    has what a counted pair adds to it.
     """
-    follow = stored(pairs.groupBy("word").agg(F.count("*").alias("n")))
-    taken = _discount(follow)
-    total, spare = follow.agg(F.sum("n"), F.sum(taken)).first()
-    rest = spare / total if total else 1.0
-    off = _discount(pairs)
-    contexts = pairs.groupBy(F.col("context").alias("word")).agg(F.sum("n").alias("total"), F.sum(off).alias("spare"))
-    alone = (F.col("n") - taken) / F.lit(float(total or 1)) + rest * F.exp("spelled")
-    words = stored(follow.join(spelled, "word").withColumn("p", alone).join(contexts, "word").select(
-        "word", "p", "spare", (F.log("p") - F.col("spelled") - log(rest) + F.log(F.col("spare") / F.col("total"))).alias("value")))
-    turned = F.shiftleft("context", 21).bitwiseXOR(F.shiftrightunsigned("context", 43)).bitwiseXOR(F.col("word"))
-    both = (pairs.join(words.select(F.col("word").alias("context"), "spare"), "context").join(words.select("word", "p"), "word")
-            .select(turned.bitwiseAND(F.lit(KEYS)).alias("key"), F.log1p((F.col("n") - off) / (F.col("spare") * F.col("p"))).alias("value")))
-    return words.select(F.col("word").bitwiseAND(F.lit(KEYS)).alias("key"), "value").unionByName(both), log(rest)
 
+    def __init__(self, counts: DataFrame, size: int):
+        pairs = counts.select("key", "n", F.floor(F.col("key") / size).alias("first"), (F.col("key") % size).alias("second"))
+        off = _discount(counts)
+        firsts = stored(pairs.groupBy("first").agg(F.sum("n").alias("total"), F.sum(off).alias("spare")))
+        # A single token counts once for every different token before it.
+        seconds = stored(pairs.groupBy("second").agg(F.count("*").alias("n")))
+        taken = _discount(seconds)
+        total, spare = seconds.agg(F.sum("n"), F.sum(taken)).first()
+        rest = spare / total / size if total else 1 / size
+        singles = seconds.select("second", ((F.col("n") - taken) / F.lit(float(total or 1)) + rest).alias("p"))
+        self.after, self.alone = np.zeros(size), np.full(size, np.log(rest))
+        for values, found in ((self.after, firsts.select("first", F.log(F.col("spare") / F.col("total")))), (self.alone, singles.select("second", F.log("p")))):
+            arrow = found.toArrow()
+            values[arrow.column(0).to_numpy()] = arrow.column(1).to_numpy()
+        added = F.log1p((F.col("n") - off) / (F.col("spare") * F.col("p")))
+        self.corrections = stored(pairs.join(F.broadcast(firsts), "first").join(F.broadcast(singles), "second").select("key", added.alias("log_p")))
 
-def _planes(values: np.ndarray) -> bytes:
-    """Numbers as eight compressed planes of bytes; the planes of small numbers are zeros, which cost nothing."""
-    return zstandard.compress(np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
 
+def score(rows: DataFrame, trusted: DataFrame, size: int) -> DataFrame:
+    """``row, log_p`` of all ``rows(row, pairs)`` under a model of ``trusted(pairs)``."""
+    model = PairModel(stored(key_counts(trusted, "pairs")), size)
+    vectors = rows.sparkSession.sparkContext.broadcast((model.after, model.alone))
 
-def _numbers(planes: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(planes), np.uint8).reshape(8, -1).T).view("<i8").ravel()
+    def apart(pairs: np.ndarray) -> float:
+        after, alone = vectors.value
+        return after[pairs // size].sum() + alone[pairs % size].sum()
 
+    return looked_up_sums(rows.filter("n > 0"), "pairs", model.corrections, apart)
 
-def _profiles(docs: DataFrame, spelling: Spelling, rest: float, shards: int, salts: int) -> DataFrame:
-    """Which words and pairs the documents contain and how often: one row per slice of documents and shard.
 
-    The row of the first shard also has the log probability of spelling each document and its length.
-    """
-    model = spelling.model
+def labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``rows`` whose doc_id is in ``labels(doc_id)``.
 
-    def run(batches):
-        for batch in batches:
-            for part in slices(batch, "text"):
-                text, word, words = _words([t or "" for t in part.column(1).to_pylist()])
-                ids = np.array([-1 if i is None else i for i in part.column(0).to_pylist()], np.int64)
-                base = np.bincount(text, (_spelling(words, *model.value) + rest)[word], minlength=len(ids))
-                length = 1 + np.bincount(text, np.fromiter(map(len, words), np.int64, len(words))[word], minlength=len(ids)).astype(np.int64)
-                own = _hashes(words).view(np.uint64)
-                found, place = np.unique(_pairs(word), return_inverse=True)
-                before = own[found >> 32]
-                keys = np.concatenate([own, before << np.uint64(21) ^ before >> np.uint64(43) ^ own[found & 0xFFFFFFFF]]) & np.uint64(KEYS)
-                known, rank = np.unique(keys.astype(np.int64), return_inverse=True)
-                entries = np.concatenate([text << 32 | rank[word], text << 32 | rank[len(words) + place]])
-                entries, times = np.unique(entries, return_counts=True)
-                text, rank = entries >> 32, entries & 0xFFFFFFFF
-                shard, rows = (known % shards)[rank], []
-                order = np.argsort(shard, kind="stable")
-                edges = np.searchsorted(shard[order], np.arange(shards + 1))
-                for s in range(shards):
-                    some = order[edges[s]:edges[s + 1]]
-                    used, step = np.unique(rank[some], return_inverse=True)
-                    first = np.diff(text[some], prepend=-1) != 0
-                    rows.append((s, crc32(ids.tobytes()) % salts, _planes(np.diff(ids, prepend=0)), _planes(np.bincount(text[some], minlength=len(ids))),
-                                 _planes(np.diff(known[used], prepend=0)), _planes(np.where(first, step, np.diff(step, prepend=0))),
-                                 _planes(times[some]), b"" if s else base.tobytes(), b"" if s else length.tobytes()))
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=names)
-
-    names = ["shard", "salt", "ids", "sizes", "codes", "steps", "times", "base", "length"]
-    return docs.select("doc_id", "text").mapInArrow(run, "shard long, salt long, " + ", ".join(f"{n} binary" for n in names[2:]))
-
-
-def _score(profiles: pa.Table, model: pa.Table) -> pa.Table:
-    """Sum the corrections of each document's words and pairs in one shard."""
-    codes, values = model.column("key").to_numpy(), model.column("value").to_numpy()
-    order = np.argsort(codes)
-    codes, values = np.append(codes[order], KEYS + 1), np.append(values[order], 0.0)
-    parts = []
-    for i in range(profiles.num_rows):
-        row = {name: profiles.column(name)[i].as_py() for name in profiles.column_names}
-        sizes, wanted = _numbers(row["sizes"]), np.cumsum(_numbers(row["codes"]))
-        at = np.searchsorted(codes, wanted)
-        own = np.where(codes[at] == wanted, values[at], 0.0)
-        some = sizes[sizes > 0]
-        starts, run = np.cumsum(some) - some, np.cumsum(_numbers(row["steps"]))
-        total, length = np.zeros(len(sizes)), np.zeros(len(sizes), np.int64)
-        if len(some):
-            before = np.concatenate(([0], run[starts[1:] - 1]))
-            total[sizes > 0] = np.add.reduceat(own[run - np.repeat(before, some)] * _numbers(row["times"]), starts)
-        if row["base"]:
-            total, length = total + np.frombuffer(row["base"]), np.frombuffer(row["length"], np.int64)
-        told = (total != 0) | (length > 0)
-        parts.append((np.cumsum(_numbers(row["ids"]))[told], total[told], length[told]))
-    ids, total, length = map(np.concatenate, zip((np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)), *parts))
-    return pa.table({"doc_id": ids, "log_p": total, "n": length})
-
-
-def perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``doc_id, perplexity`` per character of every document with text, under a model of ``trusted(text)``.
-
-    Rows with one doc_id are measured together. Documents without text have no row.
-    """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("length(text) > 0")
-    trusted = stored(trusted.select("text"))
-    words = stored(different_words(trusted))
-    spelling = Spelling(rows, words)
-    model, rest = corrections(stored(pair_counts(trusted)), spelling.of(words))
-    # Profiles and results grow with the shards, copies of the model with the salts.
-    n = rows.count()
-    salts = 1 + isqrt(n // 1_000_000)
-    shards = 11 + n // (50_000 * salts)
-    dealt = model.select((F.col("key") % shards).alias("shard"), numbered(salts).alias("salt"), "key", "value")
-    sums = _profiles(rows, spelling, rest, shards, salts).groupBy("shard", "salt").cogroup(dealt.groupBy("shard", "salt")).applyInArrow(
-        _score, "doc_id long, log_p double, n long")
-    return sums.groupBy("doc_id").agg(F.exp(-F.sum("log_p") / F.sum("n")).alias("perplexity"))
-
-
-def trusted_text(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that are labelled as good and not as toxic.
-
-    A first pass by hash bucket (at most BUCKETS of them) keeps most other texts out of the shuffle. The labels
+    A first pass by hash bucket (at most BUCKETS of them) keeps most others out of the shuffle. The labels
     grow with the documents, so the exact join is a shuffled one at every size.
     """
-    good = labels.filter("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct()
     bucket = F.pmod(F.xxhash64("doc_id"), F.lit(BUCKETS)).alias("bucket")
-    likely = docs.select("doc_id", "text", bucket).join(F.broadcast(good.select(bucket).distinct()), "bucket", "left_semi")
-    return likely.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left_semi")
+    likely = rows.select("*", bucket).join(F.broadcast(labels.select(bucket).distinct()), "bucket", "left_semi").drop("bucket")
+    return likely.join(labels.hint("merge"), "doc_id", "left_semi")
 
 
-def classify(docs: DataFrame, labels: DataFrame, quantile: float = 0.99) -> DataFrame:
-    """``doc_id, lang, perplexity, threshold, kept`` for every row of ``docs(doc_id, text, lang)``.
+def classify(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, vocabulary_path: str | None = None) -> DataFrame:
+    """``docs(doc_id, text, lang, ...)`` with ``perplexity, threshold, kept`` in place of ``text``, row by row.
 
-    A document is kept if its perplexity is at most the ``quantile`` of the trusted documents in its language. One in five trusted documents is held out of the model for that, since the model knows the word pairs of
-    the others. Languages without such documents take the quantile over all of them. Documents without text
-    have no perplexity and are not kept. Without trusted documents every document with text is kept.
+    Trusted are documents labelled as good and not as toxic. One in five of them is held out of the model, and a document
+    is kept if its perplexity per token is at most the ``quantile`` of those in its language. Languages without such
+    documents take the quantile over all of them. Documents without text have no perplexity and are not kept. Without
+    trusted documents every document with text is kept. Rows that share a doc_id, also a null one, are judged by themselves.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang")
+    path = vocabulary_path or default_vocabulary()
+    pairs = token_pairs(docs.withColumn("doc_id", F.col("doc_id").cast("long")), path)
+    rows = stored(pairs.select("*", "kept.doc_id", "kept.lang"))
     held_out = F.pmod(F.xxhash64(F.col("doc_id").cast("long"), F.lit("held out")), F.lit(5)) == 0
-    found = stored(docs.select("doc_id", "lang").join(perplexity(docs, trusted_text(docs, labels.filter(~held_out))), "doc_id", "left"))
-    good = labels.filter("quality = 1 and coalesce(toxic, 0) = 0").filter(held_out).select("doc_id").distinct()
-    measured = found.join(good, "doc_id", "left_semi").filter("perplexity is not null")
+    good = stored(labels.filter("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").cast("long")).distinct())
+    scores = score(rows, labelled(rows.select("doc_id", "pairs"), good.filter(~held_out)), vocabulary(path).n_vocab + 1)
+    found = stored(rows.drop("pairs").join(scores, "row", "left").withColumn("perplexity", F.exp(-F.col("log_p") / F.col("n"))))
+    measured = found.filter("perplexity is not null").select("doc_id", "lang", "perplexity").join(good.filter(held_out), "doc_id", "left_semi")
     bound = F.percentile_approx("perplexity", quantile, 10_000).alias("own")
     general = measured.agg(bound).first()[0]
     limits = measured.filter("lang is not null").groupBy("lang").agg(bound)
     threshold = F.coalesce("own", F.lit(float("inf") if general is None else general))
     return found.join(F.broadcast(limits), "lang", "left").select(
-        "doc_id", "lang", "perplexity", threshold.alias("threshold"),
+        *(f"kept.{c}" for c in docs.columns if c not in ("text", "perplexity", "threshold", "kept")), "perplexity", threshold.alias("threshold"),
         F.coalesce(F.col("perplexity") <= threshold, F.lit(False)).alias("kept"))

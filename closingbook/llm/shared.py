@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from closingbook.session import work_dir
 
 SLICE_BYTES = 2 << 20
+#: How the byte-level vocabularies split a text before merging.
+BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:

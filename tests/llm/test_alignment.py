@@ -8,9 +8,8 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
-from pyspark.sql import functions as F
 
-from closingbook.llm import alignment
+from closingbook.llm import alignment, packed
 
 TEXTS = [None, "", " ", "\n", "The cat sat.", "The cat sat.", "unbelievable 12345 naïve — fein", "é漢🙂漢字かな交じり文", "a▁b", "\0a", "two  \n\n x\r\n",
          "<|endoftext|> <s> </s> <unk> <0x41>", "x" * 3000, "🙂" * 300, "1234567890" * 50, "the word " * 500]
@@ -49,7 +48,7 @@ def test_alignment_equals_all_pairs(spark, monkeypatch):
     assert {r.doc_id: r.groups for r in found.collect()} == {i: ";".join(w[2]) for i, w in want.items()}
     # One table for all pairs, and many small ones.
     for pairs in (16_000_000, 100):
-        monkeypatch.setattr(alignment, "TABLE_PAIRS", pairs)
+        monkeypatch.setattr(packed, "TABLE_KEYS", pairs)
         got = alignment.score_links(found, alignment.size(alignment.default_tokenizers()[1])).collect()
         assert len(got) == len(TEXTS)
         for r in got:

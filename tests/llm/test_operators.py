@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from closingbook.llm import language, line_rules, mixing, packing, perplexity, personal, pieces, queries, secret_scan, topk
+from closingbook.llm import language, line_rules, mixing, packed, packing, perplexity, personal, pieces, queries, secret_scan, topk
 
 ODD = [None, "", " \n\t", "é漢🙂", "x" * 50_000, "word " * 20_000, "a\n" * 5_000]
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score int, kept string"
@@ -126,16 +126,62 @@ def test_documents_come_back_from_their_pieces(spark, tmp_path):
         assert r.decoded_sha256 == sha256(text.encode()).hexdigest() and r.restored == (text == texts[r.doc_id])
 
 
-def test_probabilities_sum_to_one_and_judge(spark):
+def kneser_ney(texts: list[list[int]], size: int):
+    """The plain formula: the chance of token ``b`` after ``a``, from all token pairs of ``texts``."""
+    pairs = Counter(p for t in texts for p in zip(t, t[1:]))
+    before = Counter(b for _, b in pairs)
+
+    def discounts(counts):
+        few = Counter(counts)
+        ratio = few[1] / (few[1] + 2 * few[2]) if few[1] and few[2] else 0.5
+        return [min(max(i - (i + 1) * ratio * few[i + 1] / few[i], 0.1), i - 0.1) if few[i] else 0.5 for i in (1, 2, 3)]
+
+    high, low = discounts(pairs.values()), discounts(before.values())
+    rest = sum(low[min(n, 3) - 1] for n in before.values()) / sum(before.values()) / size
+
+    def chance(a: int, b: int) -> float:
+        single = rest + ((before[b] - low[min(before[b], 3) - 1]) / sum(before.values()) if before[b] else 0)
+        own = {second: n for (first, second), n in pairs.items() if first == a}
+        if not own:
+            return single
+        spare = sum(high[min(n, 3) - 1] for n in own.values())
+        return ((own[b] - high[min(own[b], 3) - 1] if b in own else 0) + spare * single) / sum(own.values())
+
+    return chance
+
+
+def test_perplexity_equals_the_plain_formula(spark, monkeypatch):
+    encoding = perplexity.vocabulary(perplexity.default_vocabulary())
+    edge = encoding.n_vocab
+    texts = ["the cat sat on the mat", "the cat ate the rat. the end", "a mat, a cat, a hat", "the cat sat", "a漢字 b", "the cat sat on the mat"]
+    other = ["the rat sat on a hat", "zebra 漢", "the cat sat on the mat", None, ""]
+    coded = [[edge, *encoding.encode_ordinary(t), edge] if t else [] for t in texts + other]
+    chance = kneser_ney(coded[:len(texts)], edge + 1)
+    after_the = encoding.encode_ordinary("the")[0]
+    assert abs(sum(chance(after_the, b) for b in range(edge + 1)) - 1) < 1e-6
+    docs = spark.createDataFrame(list(enumerate(texts + other)), "n long, text string")
+    rows = perplexity.token_pairs(docs, perplexity.default_vocabulary()).select("*", "kept.n").drop("n").withColumn("n", F.lit(1)).cache()
+    for keys in (16_000_000, 10):
+        monkeypatch.setattr(packed, "TABLE_KEYS", keys)
+        found = perplexity.score(rows.filter("pairs is not null"), rows.filter(F.col("kept.n") < len(texts)), edge + 1)
+        got = {r.n: r.log_p for r in found.join(rows.select("row", "kept.n"), "row").collect()}
+        assert set(got) == {i for i, t in enumerate(coded) if t}
+        for i, log_p in got.items():
+            assert abs(log_p - sum(np.log(chance(a, b)) for a, b in zip(coded[i], coded[i][1:]))) < 1e-6
+
+
+def test_trusted_style(spark):
     docs, labels = corpus(spark)
-    texts = spark.createDataFrame([("abcabdabcabe",), ("bcbcaabbcc",)], "text string")
-    counts = perplexity.ngram_counts(texts)
-    context = ord("a") << 32 | ord("b") << 16 | ord("c") << 0
-    every = spark.range(1 << 16).select((F.lit(context << 16).cast("long") + F.col("id")).alias("code"))
-    assert abs(perplexity.probabilities(every, counts).agg(F.sum("p")).first()[0] - 1) < 1e-9
-    got = {r.doc_id: r for r in perplexity.classify(docs, labels).collect()}
+    docs = docs.unionByName(docs.filter("doc_id in (3, 5)").withColumn("doc_id", F.lit(None).cast("long")))
+    judged = perplexity.classify(docs, labels)
+    assert judged.columns == ["doc_id", "lang", "source", "n_chars", "score", "perplexity", "threshold", "kept"]
+    got = {r.doc_id: r for r in judged.collect()}
+    assert judged.count() == docs.count()
     assert np.mean([got[i].kept == (not (i % 4 == 3 or i % 8 == 0)) for i in range(160)]) > 0.95
     assert got[1000].perplexity is None and not got[1000].kept
+    assert sorted(r.kept for r in judged.filter("doc_id is null").collect()) == [False, True]
+    assert perplexity.classify(docs.limit(0), labels.limit(0)).count() == 0
+    assert perplexity.classify(docs, labels.limit(0)).filter("kept").count() == docs.filter("length(text) > 0").count()
 
 
 def test_shuffled_words_read_worse(spark):
@@ -149,10 +195,12 @@ def test_shuffled_words_read_worse(spark):
             chosen.append(draw.choice(after[chosen[-1]]))
         return chosen
 
-    trusted = spark.createDataFrame([(" ".join(text()),) for _ in range(100)], "text string")
+    trusted = spark.createDataFrame([(1000 + i, " ".join(text())) for i in range(100)], "doc_id long, text string")
     plain = [text() for _ in range(20)]
     rows = [(i, " ".join(t)) for i, t in enumerate(plain)] + [(100 + i, " ".join(draw.sample(t, len(t)))) for i, t in enumerate(plain)]
-    got = dict(perplexity.perplexity(spark.createDataFrame(rows, "doc_id long, text string"), trusted).collect())
+    labels = spark.createDataFrame([(1000 + i, 1, 0) for i in range(100)], "doc_id long, quality int, toxic int")
+    docs = spark.createDataFrame(rows, "doc_id long, text string").unionByName(trusted)
+    got = {r.doc_id: r.perplexity for r in perplexity.classify(docs.withColumn("lang", F.lit("x")), labels).collect()}
     assert max(got[i] for i in range(20)) * 1.2 < min(got[100 + i] for i in range(20))
 
 
