@@ -8,25 +8,35 @@ from closingbook.llm import mixing, perplexity, personal, pieces, simhash
 from closingbook.llm.shared import stored, table
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is in ``dropped``; rows with a null doc_id stay."""
-    return docs.join(dropped.select(F.col("doc_id")).distinct(), "doc_id", "left_anti").select(*docs.columns)
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_key``, a hash of the whole row. Ids may be null or shared; rows of one key are copies."""
+    return docs.withColumn("row_key", F.xxhash64(*docs.columns, *(F.col(c).isNull() for c in docs.columns)))
+
+
+def by_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with the row key as doc_id, for operators that tell rows apart by it."""
+    return keyed(docs).withColumn("doc_id", F.col("row_key")).drop("row_key")
+
+
+def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose key is the only column of ``keys``."""
+    return keyed(docs).join(keys.toDF("row_key").distinct(), "row_key", "left_anti").select(*docs.columns)
 
 
 def keep_trusted_style(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that read unlike trusted text of their language, and those without text."""
-    judged = perplexity.classify(docs, table(spark, root, "labels"))
-    return without(docs, judged.filter("not kept"))
+    judged = perplexity.classify(keyed(docs).select("doc_id", "text", "lang", "row_key"), table(spark, root, "labels"))
+    return without(docs, judged.filter("not kept").select("row_key"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies, once if its row repeats."""
-    groups = stored(simhash.near_duplicates(docs, width=3, distance=2))
-    kept = without(docs, groups.filter("doc_id <> component_id"))
-    repeated = stored(groups.groupBy("doc_id").count().filter("doc_id is not null and count > 1").select("doc_id"))
+    """Keep one document of each group of near copies, once if its row repeats."""
+    groups = stored(simhash.near_duplicates(by_key(docs), width=3, distance=2))
+    kept = without(docs, groups.filter("doc_id <> component_id").select("doc_id"))
+    repeated = stored(groups.groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("row_key")))
     if repeated.isEmpty():
         return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    once = keyed(kept).join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
     return without(kept, repeated).unionByName(once.select(*kept.columns))
 
 
@@ -37,8 +47,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Sample documents so that no source, language or topic dominates."""
-    mixed = mixing.mix(docs, mixing.text_topic())
-    return without(docs, mixed.filter("not sampled"))
+    mixed = mixing.mix(by_key(docs), mixing.text_topic())
+    return without(docs, mixed.filter("not sampled").select("doc_id"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
