@@ -295,7 +295,7 @@ def test_pipeline_stages_take_odd_rows(spark, tmp_path):
         after = stage(spark, docs, str(tmp_path))
         assert after.columns == docs.columns and after.limit(1).count() == 1
         assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
-    others = [(i, f"{word} " * 9 + "stands alone", "en", "s1", 1, 1, "x") for i in (3, None) for word in ("alpha", "beta")]
+    others = [(i, f"{word} " * 9 + "stands alone", "en", "s1", 1, 1, "x") for i, word in ((3, "alpha"), (3, "beta"), (None, "gamma"), (None, "delta"))]
     once = corpus_pipeline.keep_one_of_near_copies(spark, docs.unionByName(spark.createDataFrame(others, SCHEMA)), str(tmp_path)).cache()
     assert once.filter("doc_id = 1").count() == 1
     assert once.filter("text like '%stands alone'").count() == 4
