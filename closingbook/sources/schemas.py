@@ -83,6 +83,13 @@ MONTHLY_DEMAND = StructType([
     StructField("avg_yearly_household_income", DoubleType()),
 ])
 
+#: Calendar indicators of a region's month, in the table's order.
+SPECIAL_DAYS = ["easter_day", "good_friday", "new_year", "christmas", "labor_day", "independence_day", "revolution_day_memorial",
+                "regional_games", "youth_world_cup", "football_gold_cup", "beer_capital", "music_fest"]
+MARKET_MONTHS = StructType([
+    StructField("agency", StringType()), StructField("month", DateType()), StructField("soda_volume", DoubleType()),
+    *(StructField(day, IntegerType()) for day in SPECIAL_DAYS)])
+
 SCHEMAS = {
     "auction_book": AUCTION_BOOK,
     "feed_ticks": FEED_TICKS,
@@ -90,6 +97,7 @@ SCHEMAS = {
     "prediction_template": PREDICTION_TEMPLATE,
     "index_weights": INDEX_WEIGHTS,
     "monthly_demand": MONTHLY_DEMAND,
+    "market_months": MARKET_MONTHS,
 }
 
 _SIMPLE_TYPES = {

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["auction_book", "feed_ticks", "revealed_targets", "prediction_template",
-          "index_weights", "monthly_demand"]
+          "index_weights", "monthly_demand", "market_months"]
 
 
 def duck(root: str, sql: str) -> pd.DataFrame:
