@@ -12,9 +12,14 @@ from closingbook.llm import chain
 from closingbook.llm.shared import code_points, letters, lower_case, map_texts
 
 BUCKETS = 1 << 16
-#: Affixes of two and three letters, the three letters in the middle, and the word itself.
-TEMPLATES = 6
+#: Affixes of two and three letters, two groups of three letters between them, and the word itself.
+TEMPLATES = 7
+#: Longer runs of letters, as in scripts without spaces, are cut into words of this length. All letters of a word then
+#: belong to an affix or to an inner group.
+LONGEST = 12
 UNKNOWN = "und"
+#: An odd factor for each place in a word.
+PLACES = np.random.default_rng(1).integers(0, 1 << 63, LONGEST, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 @dataclass(frozen=True)
@@ -27,13 +32,16 @@ class LanguageModel:
 def word_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashed features (words, TEMPLATES), each word's start and end in its text, and the words per text.
 
-    A word is a run of letters. The lexicon feature is made of a word's length and its three first and last
-    letters, which are all there is of words of up to six letters.
+    A word is a run of up to LONGEST letters. The lexicon feature is a hash of all its letters in their order.
     """
     points, text_starts = code_points(texts)
     is_letter = letters()[points]
     edges = np.flatnonzero(np.diff(is_letter, prepend=False))
     starts, ends = edges[::2], edges[1::2]  # a text ends with a separator, so every word ends
+    parts = -((starts - ends) // LONGEST)
+    number = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    starts, ends = np.repeat(starts, parts) + LONGEST * number, np.repeat(ends, parts)
+    ends = np.minimum(starts + LONGEST, ends)
     points, size = lower_case()[points].astype(np.uint64), ends - starts
 
     def letter(at: np.ndarray, there: np.ndarray | bool = True) -> np.ndarray:
@@ -41,8 +49,10 @@ def word_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 
     a, b, c = letter(starts), letter(starts + 1, size > 1), letter(np.minimum(starts + 2, ends - 1), size > 2)
     z, y, x = letter(ends - 1), letter(ends - 2, size > 1), letter(ends - 3, size > 2)
-    middle = np.maximum(starts, starts + (size - 3) // 2)
-    inner = [letter(np.minimum(middle + i, ends - 1)) for i in range(3)]
+    inner = [[letter(np.minimum(starts + k + i, ends - 1), size > k + i) for i in range(3)] for k in (3, 6)]
+    place = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+    spelled = (points[np.repeat(starts, size) + place] + np.uint64(1)) * PLACES[place]
+    whole = np.add.reduceat(spelled, np.cumsum(size) - size) if len(size) else np.zeros(0, np.uint64)
 
     def hashed(*parts: np.ndarray) -> np.ndarray:
         value = np.zeros(len(starts), np.uint64)
@@ -51,8 +61,7 @@ def word_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
             value ^= value >> np.uint64(29)
         return value % np.uint64(BUCKETS)
 
-    columns = [hashed(a, b), hashed(a, b, c), hashed(y, z), hashed(x, y, z), hashed(*inner),
-               hashed(a, b, c, x, y, z, size.astype(np.uint64))]
+    columns = [hashed(a, b), hashed(a, b, c), hashed(y, z), hashed(x, y, z), *(hashed(*i) for i in inner), hashed(whole)]
     features = np.stack([h.astype(np.int32) + i * BUCKETS for i, h in enumerate(columns)], 1)
     bounds = np.searchsorted(starts, np.append(text_starts, len(points)))
     lengths = np.diff(bounds)

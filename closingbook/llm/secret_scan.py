@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
@@ -26,6 +27,23 @@ STRING = re.compile(f"{KEY_CHARACTER}+")
 LONG_STRING = re.compile(f"(?<!{KEY_CHARACTER}){KEY_CHARACTER}{{{SHORTEST},}}")
 CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-."
 START = len(CHARACTERS)
+#: Common words of names in source code, in alphabetical order. Ordinary identifiers are made of them.
+NAME_WORDS = """
+abstract account active address after alias allow app array auth back batch before block bool buffer builder
+button cache catalog channel check class clear clock close code color command commit compare component
+connection const content control convert copy current custom data date decode delete detail dialog disable
+document download driver element empty encode entity error example execute factory feature field filter find
+flag folder format from gateway get graph group handler header helper history host http image index init input
+instance internal item job key language layout level limit list loader lock login main mapper maximum memory
+merge meta minimum mode module move native next notify number offset open order owner page parser patch
+permission pipeline platform plugin policy port preview print process profile property provider public push
+queue random rate record reduce remote render replace request reset response retry role route runtime scale
+schema screen search security sender server session shadow show simple size socket source split start static
+step store string style summary switch sync table task template text title tool total track transfer trigger
+union unit upload user valid variable version view visible warning web width worker
+""".split()
+#: Steps that the strings of the texts and the identifiers each count for in the ordinary model.
+ORDINARY_STEPS = 50_000
 NUMBER = np.full(128, START, np.int64)
 NUMBER[[ord(c) for c in CHARACTERS]] = range(START)
 
@@ -41,6 +59,17 @@ def known_forms(text: str) -> Iterator[tuple[int, int, int]]:
             yield m.start(), kind, m.end()
 
 
+def identifiers(words: list[str], n: int, seed: int = 5) -> list[str]:
+    """``n`` names of two to six ``words``, as in source code: snake, kebab and camel case, constants, headers and paths."""
+    draw, names = random.Random(seed), []
+    for _ in range(n):
+        own = draw.choices(words, k=draw.randint(2, 6))
+        titled = [w.title() for w in own]
+        name = draw.choice(["_".join(own), "-".join(own), "/".join(own), own[0] + "".join(titled[1:]), "".join(titled), "_".join(own).upper(), "-".join(titled)])
+        names.append(name + (draw.choice(["", "_", "-"]) + str(draw.randrange(3000)) if draw.random() < 0.2 else ""))
+    return names
+
+
 def _moves(tokens: str) -> np.ndarray:
     """The steps from character to character as numbers; the first of each token, after a blank, is from the start."""
     own = NUMBER[np.frombuffer(tokens.encode("ascii"), np.uint8)]
@@ -50,8 +79,9 @@ def _moves(tokens: str) -> np.ndarray:
 def fit(samples: DataFrame) -> np.ndarray:
     """Log-likelihood ratio of every character step from ``samples(token, secret)``.
 
-    Two models count the steps in random strings and in ordinary identifiers, both over all samples, and
-    are compared after adding one to each count. Null rows and characters outside CHARACTERS take no part.
+    Two models count the steps in random strings and in ordinary ones, both over all samples, and are compared after adding
+    one to each count. Texts have few identifiers, so made-up ones weigh as much in the ordinary model as all its samples.
+    Null rows and characters outside CHARACTERS take no part.
     """
     def run(batches):
         for batch in batches:
@@ -62,10 +92,13 @@ def fit(samples: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(kind), pa.array(move), pa.array(counts[kind, move])], names=["kind", "move", "n"])
 
     usable = samples.filter(F.col("secret").isNotNull() & F.col("token").rlike(r"^[A-Za-z0-9+/_=.-]+$"))
-    counts = np.ones((2, START + 1, START))
+    counts = np.zeros((2, START + 1, START))
     for kind, move, n in usable.select("token", "secret").mapInArrow(run, "kind long, move long, n long").groupBy(
             "kind", "move").agg(F.sum("n")).collect():
         counts[kind, move // START, move % START] += n
+    named = np.bincount(_moves(" ".join(identifiers(NAME_WORDS, 20_000))), minlength=(START + 1) * START).reshape(START + 1, START)
+    counts[0] = sum(ORDINARY_STEPS * c / max(c.sum(), 1) for c in (counts[0], named))
+    counts += 1
     logs = np.log(counts / counts.sum(2, keepdims=True))
     return (logs[1] - logs[0]).ravel()
 
@@ -110,17 +143,17 @@ def _unknown(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[int
 def scan_text(text: str, ratio: np.ndarray, least: float) -> list[tuple[int, int, int]]:
     """All spans of one text by start and kind; random strings only where no known form lies."""
     found, judged = sorted(known_forms(text)), {}
-    random = []
+    strings = []
     for start, end in _unknown(text, found):
         token = text[start:end]
         if token not in judged:
             judged[token] = ratio[_moves(token)].sum() >= least
         if judged[token]:
-            random.append((start, 3, end))
-    return sorted(found + random)
+            strings.append((start, 3, end))
+    return sorted(found + strings)
 
 
-def scan(docs: DataFrame, ratio: np.ndarray, least: float = 12.0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def scan(docs: DataFrame, ratio: np.ndarray, least: float = 8.0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Find secrets in every row: ``doc_id``, counts of the known forms, and ``spans(kind, start, end)`` in code points.
 
     What the known forms leave of a string counts as random if it has SHORTEST or more characters and its

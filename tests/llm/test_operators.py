@@ -248,6 +248,30 @@ def test_secrets(spark):
         assert sum(k == 2 for _, k, _ in spans) == joined.count(name)
 
 
+def test_secrets_are_told_from_identifiers(spark):
+    draw = random.Random(6)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    keys = ["".join(draw.choices(letters, k=draw.choice([20, 24, 32, 40]))) for _ in range(1000)]
+    prose = ["The", "quick", "brown", "foxes", "jumped", "thither"] * 100
+    ratio = secret_scan.fit(spark.createDataFrame([(k, True) for k in keys[:300]] + [(w, False) for w in prose], "token string, secret boolean"))
+    names = ["AbstractSingletonProxyFactoryBean", "org/apache/hadoop/mapreduce/lib", "user_profile_image_url_2024", "Content-Security-Policy",
+             "maximum_number_of_retries", "https//example/path/to/page"]
+    assert all(secret_scan.scan_text(n, ratio, 8.0) == [] for n in names)
+    unseen = ["orchard", "invoice", "shipment", "customer", "warehouse", "ledger", "balance", "currency", "discount", "voucher", "patient", "weather"]
+    assert not set(unseen) & set(secret_scan.NAME_WORDS)
+    found = [sum(bool(secret_scan.scan_text(t, ratio, 8.0)) for t in some) for some in (keys[300:], secret_scan.identifiers(unseen, 1000, seed=9))]
+    assert found[0] > 0.98 * 700 and found[1] < 10
+
+
+def test_every_letter_of_a_word_counts():
+    word = "abcdefghijkl"
+    plain = language.word_features([word])[0]
+    for i in range(len(word)):
+        assert (language.word_features([word[:i] + "z" + word[i + 1:]])[0] != plain).sum() >= 2
+    features, starts, ends, lengths = language.word_features(["漢" * 30 + " ab", "", "x"])
+    assert lengths.tolist() == [4, 0, 1] and starts.tolist() == [0, 12, 24, 31, 0] and ends.tolist() == [12, 24, 30, 33, 1]
+
+
 def test_mixing_meets_its_targets(spark):
     docs, _ = corpus(spark)
     cells = spark.createDataFrame([("a", "x", 10), ("a", "y", 30), ("b", "x", 50), ("b", "y", 5)], "source string, lang string, tokens long")
