@@ -173,7 +173,7 @@ def gaussianized_feature_table(spark: SparkSession, root: str, seed: int = 42) -
     """Jitter fills, logs, lags, means, Yeo-Johnson and quantile-normal transforms, rescaled label."""
     p = panel(spark, root)
     fit_rows = C("date_id") <= fit_cutoff_day(p)
-    df = p.withColumns(imputation.jitter_fill(p, ["imbalance_size", "matched_size"], seed, KEY))
+    df = p.withColumns(imputation.jitter_fill(p.filter(fit_rows), ["imbalance_size", "matched_size"], seed, KEY))
     df = df.withColumns(rowwise.log_features(["imbalance_size", "matched_size", "bid_size", "ask_size"]))
     df = win.lag_values(df, ["wap", "matched_size_log"], [1, 2], scope="entity")
     df = win.rolling_mean_full(df, ["wap", "matched_size_log"], [5], scope="entity", fill=None)

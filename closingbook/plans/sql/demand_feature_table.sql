@@ -19,7 +19,7 @@ WITH d AS (
                CASE WHEN max(revolution_day_memorial) = 1 THEN 'revolution_day_memorial' END,
                CASE WHEN max(regional_games) = 1 THEN 'regional_games' END, CASE WHEN max(youth_world_cup) = 1 THEN 'youth_world_cup' END,
                CASE WHEN max(football_gold_cup) = 1 THEN 'football_gold_cup' END, CASE WHEN max(beer_capital) = 1 THEN 'beer_capital' END,
-               CASE WHEN max(music_fest) = 1 THEN 'music_fest' END], x -> x IS NOT NULL) AS special_days
+               CASE WHEN max(music_fest) = 1 THEN 'music_fest' END], lambda x: x IS NOT NULL) AS special_days
     FROM market_months GROUP BY 1, 2
 )
 SELECT d.agency, d.sku, d.month,
