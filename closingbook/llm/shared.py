@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from closingbook.session import work_dir
+from closingbook.session import ship_code_to_workers, work_dir
 
 SLICE_BYTES = 2 << 20
 #: How the byte-level vocabularies split a text before merging.
@@ -19,6 +19,7 @@ BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    ship_code_to_workers(spark)
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
