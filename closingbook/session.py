@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+import shutil
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 _LOCAL_WORK: dict[str, str] = {}
+_SHIPPED: set[str] = set()
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -58,16 +60,14 @@ def input_tag(root: str) -> str:
     return hashlib.sha1(full.rstrip("/").encode()).hexdigest()[:12]
 
 
-def ship_code_to_workers() -> None:
-    """Serialise this package's functions by value for Python tasks.
+def ship_code_to_workers(spark: SparkSession) -> None:
+    """Send this package to the workers, once for each application.
 
-    Local and ad hoc clusters then need no installed copy of the package on the
-    workers; an installed package works the same way.
+    Local and ad hoc clusters then need no installed copy of it there.
     """
-    import closingbook
-    from pyspark import cloudpickle
-
-    try:
-        cloudpickle.register_pickle_by_value(closingbook)
-    except ValueError:
-        pass
+    sc = spark.sparkContext
+    if sc.applicationId not in _SHIPPED:
+        package = os.path.dirname(os.path.abspath(__file__))
+        folder = tempfile.mkdtemp(prefix="closingbook-code-")
+        sc.addPyFile(shutil.make_archive(f"{folder}/closingbook", "zip", os.path.dirname(package), os.path.basename(package)))
+        _SHIPPED.add(sc.applicationId)
