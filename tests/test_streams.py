@@ -82,12 +82,17 @@ def test_feed_ingest_keeps_each_row_once(spark, split_feed):
     assert first["time_id"].notna().all()
 
 
-def test_online_scoring_equals_batch_and_ticks_sum_to_zero(spark, split_feed):
+def test_online_scoring_equals_batch_across_restart(spark, split_feed, sf001):
     from closingbook.plans import online
 
-    folder, pending = split_feed
-    deliver(folder, pending, len(pending))
+    parts = split_feed[1]
+    folder = Path(tempfile.mkdtemp(prefix="closingbook-scored-"))
+    for t in TABLES:
+        shutil.copy(Path(sf001) / f"{t}.parquet", folder / f"{t}.parquet")
     ck = tempfile.mkdtemp(prefix="closingbook-online-")
+    deliver(folder, parts, 2)
+    online.online_scoring(spark, str(folder), checkpoint=ck, max_files=1)
+    deliver(folder, parts, len(parts))
     got = spark_pdf(online.online_scoring(spark, str(folder), checkpoint=ck, max_files=1))
     want = spark_pdf(online.online_scoring_batch(spark, str(folder)))
     assert got["row_id"].is_unique
