@@ -19,7 +19,7 @@ from closingbook.operators import windows as win
 from closingbook.plans.common import panel
 from closingbook.sources.schemas import FEED_TICKS, simple_schema
 from closingbook.sources.tables import feed_rows, fill_time_id, keep_earliest, read_table
-from closingbook.session import ship_code_to_workers
+from closingbook.session import job_path, ship_code_to_workers
 from closingbook.spec import AUCTION
 from closingbook.streaming import io
 from closingbook.streaming.stateful import KINDS, apply_state, output_schema
@@ -50,7 +50,7 @@ def stream_tick_features(spark: SparkSession, root: str, checkpoint: str | None
     ck, out = io.stream_paths(spark, "stream_tick_features", root, checkpoint)
     stream = io.table_stream(spark, root, "feed_ticks", max_files).withColumns(tick_feature_exprs()) \
         .select(*[f.name for f in TICK_SCHEMA.fields])
-    io.run_to_end(stream, ck, io.epoch_writer(out))
+    io.run_to_end(stream, io.epoch_writer(out), ck)
     return keep_earliest(io.read_epochs(spark, out, TICK_SCHEMA), ["row_id"], "arrived_at") \
         .select(*FEED_OUT, *TICK_FEATURES)
 
@@ -94,7 +94,7 @@ def feed_ingest_stream(spark: SparkSession, root: str, checkpoint: str | None =
             .parquet(f"{table_path}/epoch={epoch_id}")
         batch.unpersist()
 
-    io.run_to_end(io.table_stream(spark, root, "feed_ticks", max_files), ck, ingest)
+    io.run_to_end(io.table_stream(spark, root, "feed_ticks", max_files), ingest, ck)
     stored = io.read_epochs(spark, table_path, FEED_TICKS)
     return keep_earliest(stored, ["row_id"], "arrived_at").select(*[f.name for f in FEED_TICKS.fields])
 
@@ -136,9 +136,12 @@ def keyed_feed_job(spark: SparkSession, root: str, kind: str, job: str, history:
     ck, out = io.stream_paths(spark, job, root, checkpoint)
     stream = io.table_stream(spark, root, "feed_ticks", max_files)
     if history is not None:
-        stream = stream.join(history, "stock_id", "left")
+        # Written once for each run, so that no micro-batch computes it again.
+        path = job_path(spark, f"streams/{job}/history", fresh=True)
+        history.write.parquet(path)
+        stream = stream.join(spark.read.schema(history.schema).parquet(path), "stock_id", "left")
     features = apply_state(stream, kind, expire_after_day)
-    io.run_to_end(features, ck, io.epoch_writer(out))
+    io.run_to_end(features, io.epoch_writer(out), ck)
     result = io.read_epochs(spark, out, simple_schema(output_schema(kind)))
     return result.filter(C("status") == "kept").select(*FEED_OUT, *KINDS[kind][1])
 
