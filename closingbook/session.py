@@ -46,12 +46,23 @@ def job_path(spark: SparkSession, name: str, fresh: bool = False) -> str:
     return f"{base}/{name}{suffix}"
 
 
+def _located(spark: SparkSession, path: str):
+    """The file system of a path, whichever Spark reads, and the path in its terms."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there, in any file system that Spark reads."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    """Whether a file or folder is there."""
+    system, target = _located(spark, path)
+    return system.exists(target)
+
+
+def move(spark: SparkSession, path: str, to: str) -> None:
+    """Rename a file or folder within its file system."""
+    system, source = _located(spark, path)
+    if not system.rename(source, _located(spark, to)[1]):
+        raise OSError(f"could not move {path} to {to}")
 
 
 def input_tag(root: str) -> str:
