@@ -70,3 +70,34 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[
 
 def medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
     return {c: q[0] if q else None for c, q in exact_quantiles(df, cols, [0.5]).items()}
+
+
+def grouped_medians(counted: DataFrame, keys: list[str]) -> DataFrame:
+    """``*keys, total, median`` from ``counted(*keys, value, n)``, which has one row for each value of a group.
+
+    Keys and values are not null. A group may spread over many partitions: their row counts tell which of them hold the
+    middle, and only those are ranked, each by itself.
+    """
+    path = job_path(counted.sparkSession, "grouped_value_counts", fresh=True)
+    counted.select(*keys, "value", "n").repartitionByRange(*keys, "value").withColumn("part", F.spark_partition_id()).write.parquet(path)
+    placed = counted.sparkSession.read.parquet(path)
+    group = Window.partitionBy(*keys)
+    spans = placed.groupBy(*keys, "part").agg(F.sum("n").alias("rows")).select(
+        *keys, "part", "rows", (F.sum("rows").over(group.orderBy("part")) - C("rows")).alias("start"), F.sum("rows").over(group).alias("total"))
+    low, high = F.floor((C("total") - 1) / 2), F.ceil((C("total") - 1) / 2)
+    middle = spans.filter((C("start") <= high) & (C("start") + C("rows") > low)).drop("rows")
+    ranked = placed.join(middle, [*keys, "part"]).withColumn(
+        "first", C("start") + F.sum("n").over(Window.partitionBy(*keys, "part").orderBy("value")) - C("n"))
+
+    def at(rank):
+        return F.max(F.when((C("first") <= rank) & (rank < C("first") + C("n")), C("value")))
+
+    return ranked.groupBy(*keys).agg(F.max("total").alias("total"), ((at(low) + at(high)) / 2).alias("median"))
+
+
+def medians_by(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
+    """``key`` and the median of each column, nulls left out; groups without any value are absent."""
+    counted = df.select(key, *[C(c).cast("double").alias(c) for c in cols]).unpivot([key], cols, "column", "value") \
+        .filter(C("value").isNotNull() & C(key).isNotNull()).groupBy(key, "column", "value").agg(F.count(F.lit(1)).alias("n"))
+    return grouped_medians(counted, [key, "column"]).groupBy(key).agg(
+        *[F.max(F.when(C("column") == c, C("median"))).alias(c) for c in cols])

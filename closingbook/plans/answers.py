@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closingbook.functions.arith import draw_integer, seeded_uniform
 from closingbook.operators import postprocess, splits
-from closingbook.operators.quantiles import medians
+from closingbook.operators.quantiles import grouped_medians, medians
 from closingbook.plans.common import KEY, panel
 from closingbook.session import job_path
 from closingbook.sources.tables import (
@@ -101,6 +101,32 @@ def answer_stats(values: DataFrame, group: str) -> DataFrame:
                                      F.stddev_samp("target").alias("s"))
 
 
+def earlier_answers(parsed: DataFrame, asked: DataFrame) -> DataFrame:
+    """``batch_id, pn, pm, ps``: count, median and sample std of all ``parsed`` answers before each ``asked`` batch.
+
+    Answers are counted by value in a segment tree over the batches: a node of level l covers 2^l of them. All
+    batches before one are the nodes that the binary digits of its position name, one for each digit 1.
+    """
+    first, last = parsed.agg(F.min("batch_id"), F.max("batch_id")).first()
+    first = first or 0
+    levels = max((last or 0) - first + 1, 1).bit_length()
+    place = C("batch_id") - first
+    each = F.explode(F.sequence(F.lit(0), F.lit(levels - 1)))
+    nodes = parsed.groupBy("batch_id", "target").agg(F.count(F.lit(1)).alias("n")) \
+        .select("target", "n", place.alias("place"), each.alias("level")) \
+        .groupBy("level", F.expr("shiftright(place, level)").alias("node"), C("target").alias("value")).agg(F.sum("n").alias("n"))
+    end = F.least(place, F.lit((last or 0) - first + 1))
+    digits = asked.filter(place > 0).select("batch_id", end.alias("end"), each.alias("level")) \
+        .filter("shiftright(end, level) % 2 = 1").selectExpr("batch_id", "level", "shiftright(end, level) - 1 as node")
+    before = digits.join(nodes, ["level", "node"]).groupBy("batch_id", "value").agg(F.sum("n").alias("n"))
+    moments = before.groupBy("batch_id").agg(
+        F.sum("n").alias("pn"), F.sum(C("n") * C("value")).alias("s1"), F.sum(C("n") * C("value") * C("value")).alias("s2"))
+    variance = (C("s2") - C("s1") * C("s1") / C("pn")) / (C("pn") - 1)
+    middle = grouped_medians(before, ["batch_id"]).select("batch_id", C("median").alias("pm"))
+    return moments.join(middle, "batch_id").select(
+        "batch_id", "pn", "pm", F.when(C("pn") >= 2, F.sqrt(F.greatest(variance, F.lit(0.0)))).alias("ps"))
+
+
 def repair_predictions(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Fill unparseable answers with a seeded draw near the batch median.
 
@@ -111,27 +137,9 @@ def repair_predictions(spark: SparkSession, root: str, seed: int = 42) -> DataFr
     rows = raw.select("row_id", "batch_id", parse_answer(C("target")).alias("target"))
     parsed = rows.filter(C("target").isNotNull())
     own = answer_stats(parsed, "batch_id")
-    # Earlier-batch statistics are needed only for batches with fewer than two answers;
-    # they come from a per-(batch, value) histogram so the range join stays small.
+    # Only batches with fewer than two answers need those of the batches before.
     batches = rows.select("batch_id").distinct().join(own, "batch_id", "left")
-    weak = batches.filter(F.coalesce(C("n"), F.lit(0)) < 2).select(C("batch_id").alias("b"))
-    hist = parsed.groupBy("batch_id", "target").agg(F.count(F.lit(1)).alias("c"))
-    earlier = weak.join(hist, hist.batch_id < weak.b).groupBy("b", "target").agg(F.sum("c").alias("c"))
-    cum = earlier.withColumn("_hi", F.sum("c").over(Window.partitionBy("b").orderBy("target")
-                                                    .rowsBetween(Window.unboundedPreceding, 0)))
-    cum = cum.withColumn("_lo", C("_hi") - C("c")).withColumn("_n", F.sum("c").over(Window.partitionBy("b")))
-    # Median: the values at 0-based ranks floor((n−1)/2) and ceil((n−1)/2).
-    lo_rank = F.floor((C("_n") - 1) / 2)
-    hi_rank = F.ceil((C("_n") - 1) / 2)
-    med = cum.groupBy("b").agg(
-        F.first("_n").alias("n"),
-        ((F.max(F.when((C("_lo") <= lo_rank) & (lo_rank < C("_hi")), C("target")))
-          + F.max(F.when((C("_lo") <= hi_rank) & (hi_rank < C("_hi")), C("target")))) / 2).alias("m"),
-        F.sum(C("c") * C("target")).alias("_s1"), F.sum(C("c") * C("target") * C("target")).alias("_s2"))
-    mean = C("_s1") / C("n")
-    var = (C("_s2") - C("n") * mean * mean) / (C("n") - 1)
-    prior = med.select(C("b").alias("batch_id"), C("n").alias("pn"), C("m").alias("pm"),
-                       F.when(C("n") >= 2, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("ps"))
+    prior = earlier_answers(parsed, batches.filter(F.coalesce(C("n"), F.lit(0)) < 2).select("batch_id"))
     labels = panel(spark, root).select("target")
     label_mid, label_std = medians(labels, ["target"])["target"], labels.agg(F.stddev_samp("target")).first()[0]
     stats = batches.join(prior, "batch_id", "left").select(
