@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from closingbook.ml import recurrent
 from closingbook.plans.common import KEY, panel
+from closingbook.sources.tables import feed_rows, read_table
 from closingbook.spec import AUCTION
 
 C = F.col
@@ -60,3 +62,18 @@ def sequences_horizon(spark: SparkSession, root: str, past: int = 30, ahead: int
     return windows.select("stock_id", k.alias("k"), C("date_id").alias("start_date_id"),
                           C("seconds_in_bucket").alias("start_seconds"), C("_x").alias("x"),
                           F.transform("_y", lambda s: s["t"]).alias("y"))
+
+
+def sequence_model_score(spark: SparkSession, root: str, network: str) -> DataFrame:
+    """Predictions of a recurrent network, saved at ``network``, for every feed row.
+
+    It reads the imbalance direction and two prices (as thousandths from 1) of the stock's rows so far that day, the last 60
+    of them, with zeros in front where there are fewer and in place of missing and infinite values.
+    """
+    values = [C("imbalance_buy_sell_flag").cast("double"), 1000 * (C("wap") - 1), 1000 * (C("reference_price") - 1)]
+    finite = F.array(*[F.when(F.abs(v) < float("inf"), v).otherwise(0.0) for v in values])
+    so_far = Window.partitionBy("stock_id", "date_id").orderBy("seconds_in_bucket", "row_id").rowsBetween(1 - MAX_STEPS, 0)
+    seen = F.flatten(F.collect_list(finite).over(so_far))
+    rows = feed_rows(read_table(spark, root, "feed_ticks")).select("row_id", seen.alias("seen"))
+    padded = F.concat(F.array_repeat(F.lit(0.0), MAX_STEPS * len(values) - F.size("seen")), "seen")
+    return rows.select("row_id", recurrent.scorer(spark, network, MAX_STEPS)(padded).alias("prediction"))
