@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closingbook.operators.quantiles import values_at
+from closingbook.operators.quantiles import grouped_medians, values_at
 from closingbook.plans.common import BOOK_NUMERIC, panel
 from closingbook.sources.tables import GRID_LAST, GRID_STEP, feed_rows, nan_to_null, read_table
 from closingbook.spec import AUCTION
@@ -66,3 +66,20 @@ def feature_drift_report(spark: SparkSession, root: str, bins: int = 10) -> Data
         "date_id", "feature", C("qrows").alias("rows"), (1 - C("qfilled") / C("qrows")).alias("null_share"),
         (1 - C("pfilled") / C("prows")).alias("train_null_share"),
         F.when((C("pfilled") > 0) & (C("qfilled") > 0), psi).alias("psi"))
+
+
+def label_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How far each stock-day's labels are from what the other stocks' prices and labels say.
+
+    A label is the stock's move over the next minute less the index move, so every stock implies an index move. Within a
+    tick these should agree; a stock-day with large gaps from their median has wrong labels or prices.
+    """
+    tick = [AUCTION.session, AUCTION.tick]
+    later = F.max("wap").over(AUCTION.session_window().rangeBetween(60, 60))
+    rows = panel(spark, root).select(*AUCTION.key, "target", "wap", later.alias("later"))
+    implied = F.when((C("wap") > 0) & (C("later") > 0), 10_000 * (C("later") / C("wap") - 1) - C("target"))
+    rows = rows.select(*AUCTION.key, "target", implied.alias("implied"))
+    counted = rows.filter(C("implied").isNotNull()).groupBy(*tick, C("implied").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    gap = F.abs(C("implied") - C("median"))
+    return rows.join(grouped_medians(counted, tick), tick, "left").groupBy(AUCTION.entity, AUCTION.session).agg(
+        F.count("target").alias("labelled"), F.count(gap).alias("checked"), F.avg(gap).alias("mean_gap"), F.max(gap).alias("max_gap"))
