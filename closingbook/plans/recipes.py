@@ -2,7 +2,7 @@
 
 Each recipe stages its projections so windows over the same scope share one
 Window node, and computes entity-scope windows before session-scope ones so the
-whole recipe shuffles the panel once by stock.
+windows of a recipe share one shuffle of the panel by stock; medians by stock read it once more.
 """
 
 from __future__ import annotations
