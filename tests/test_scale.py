@@ -34,3 +34,8 @@ def test_medians_count_values_far_from_the_middle_together(spark, monkeypatch):
 def test_statistics_of_stocks_are_broadcast(book):
     plan = joins.with_entity_stats(book)._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(r"strategy=broadcast", plan.split("\n")[1])
+
+
+def test_typical_sizes_of_stocks_are_broadcast(book):
+    plan = joins.volume_regime(book)._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan
