@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from closingbook.operators import joins, quantiles
+from closingbook.plans.recipes import imbalance_features
 from closingbook.sources.schemas import SCHEMAS
 
 
@@ -39,3 +40,9 @@ def test_statistics_of_stocks_are_broadcast(book):
 def test_typical_sizes_of_stocks_are_broadcast(book):
     plan = joins.volume_regime(book)._jdf.queryExecution().optimizedPlan().toString()
     assert "strategy=broadcast" in plan
+
+
+def test_rows_are_dealt_out_before_they_are_widened(book):
+    plan = imbalance_features(book.withColumn("stock_weights", F.lit(1.0)))._jdf.queryExecution().executedPlan().toString()
+    dealt = plan[plan.index("Exchange hashpartitioning(stock_id"):]
+    assert plan.count("Exchange hashpartitioning(stock_id") == 1 and "liquidity_imbalance" not in dealt
