@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from closingbook.operators import joins, quantiles
 from closingbook.plans.recipes import imbalance_features
 from closingbook.sources.schemas import SCHEMAS
+from closingbook.streaming import io
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +47,13 @@ def test_rows_are_dealt_out_before_they_are_widened(book):
     plan = imbalance_features(book.withColumn("stock_weights", F.lit(1.0)))._jdf.queryExecution().executedPlan().toString()
     dealt = plan[plan.index("Exchange hashpartitioning(stock_id"):]
     assert plan.count("Exchange hashpartitioning(stock_id") == 1 and "liquidity_imbalance" not in dealt
+
+
+def test_a_stream_keeps_to_its_partitions(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "in"))
+    seen, before = [], spark.conf.get("spark.sql.shuffle.partitions")
+    query = io.start(spark.readStream.schema("id bigint").parquet(str(tmp_path / "in")),
+                     lambda rows, _: seen.append(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                     str(tmp_path / "state"), partitions=2, availableNow=True)
+    query.awaitTermination()
+    assert seen == ["2"] and spark.conf.get("spark.sql.shuffle.partitions") == before
