@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from closingbook.ml.features import add_model_features
 from closingbook.operators import joins, quantiles
+from closingbook.plans.models import panel_by_stock
 from closingbook.plans.recipes import imbalance_features
 from closingbook.sources.schemas import SCHEMAS
 from closingbook.streaming import io
@@ -57,3 +59,8 @@ def test_a_stream_keeps_to_its_partitions(spark, tmp_path):
                      str(tmp_path / "state"), partitions=2, availableNow=True)
     query.awaitTermination()
     assert seen == ["2"] and spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_model_features_need_one_shuffle(spark, sf0001):
+    plan = add_model_features(panel_by_stock(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
