Count ingested rows while they are written (ingest_auction_book)

Symptom: ingest_auction_book read the panel it had just written, and the cached raw history, once more only to log how many rows it kept.
Evidence: On 1.9 million snapshots it read 5,422,051 rows, 1,743,032 of them in a count over the new panel, and it used 594 CPU seconds a GB.
Fix: The writes of the quarantine and of the panel observe the counts of the rows that pass through them, so the two counting jobs are gone.
Effect: at 1 GB of input CPU 1403 -> 1014 s, shuffle 2.50 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 7.40 -> 5.05 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5796 -> 5630 s, shuffle 14.99 -> 14.99 GB, spill 0.00 -> 0.00 GB, read 42.90 -> 29.83 GB, longest task 24 -> 31 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1075 -> 983 s, shuffle 1.66 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 6.90 -> 4.58 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closingbook.operators import windows as win
@@ -45,22 +45,20 @@ def ingest_auction_book(spark: SparkSession, root: str, out: str | None = None)
     out = out or job_path(spark, f"ingest_auction_book-{input_tag(root)}")
     book = read_table(spark, root, "auction_book")
     raw = book.withColumn("_reason", quarantine_reason(book)).persist()
-    raw.filter(C("_reason").isNotNull()).withColumnRenamed("_reason", "reason") \
-        .write.mode("overwrite").parquet(f"{out}/quarantine")
-    good = raw.filter(C("_reason").isNull()).drop("_reason")
-    panel = grid_panel(good)
+    # Both writes count the rows that pass through them, so neither table is read again for the log.
+    counts, kept = Observation(), Observation()
+    valid = C("_reason").isNull()
+    raw.observe(counts, F.count(F.lit(1)).alias("read"), F.count_if(~valid).alias("quarantined"),
+                F.count_if(valid & ~on_grid("seconds_in_bucket")).alias("off_grid"),
+                F.count_if(valid & on_grid("seconds_in_bucket")).alias("on_grid")) \
+        .filter(~valid).withColumnRenamed("_reason", "reason").write.mode("overwrite").parquet(f"{out}/quarantine")
+    panel = grid_panel(raw.filter(valid).drop("_reason")).observe(kept, F.count(F.lit(1)).alias("written"))
     panel.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("date_id").parquet(f"{out}/panel")
-    written = spark.read.schema(AUCTION_BOOK).parquet(f"{out}/panel").select(*[f.name for f in AUCTION_BOOK.fields])
-    counts = raw.agg(
-        F.count(F.lit(1)).alias("read"),
-        F.count_if(C("_reason").isNotNull()).alias("quarantined"),
-        F.count_if(C("_reason").isNull() & ~on_grid("seconds_in_bucket")).alias("off_grid"),
-        F.count_if(C("_reason").isNull() & on_grid("seconds_in_bucket")).alias("on_grid")).first()
-    n_written = written.count()
-    log.info("ingest_auction_book read=%d off_grid=%d superseded=%d quarantined=%d written=%d",
-             counts["read"], counts["off_grid"], counts["on_grid"] - n_written, counts["quarantined"], n_written)
     raw.unpersist()
-    return written
+    log.info("ingest_auction_book read=%d off_grid=%d superseded=%d quarantined=%d written=%d",
+             counts.get["read"], counts.get["off_grid"], counts.get["on_grid"] - kept.get["written"],
+             counts.get["quarantined"], kept.get["written"])
+    return spark.read.schema(AUCTION_BOOK).parquet(f"{out}/panel").select(*[f.name for f in AUCTION_BOOK.fields])
 
 
 INCREMENTAL_COLUMNS = ["matched_size_shift_10", "reference_price_ret_10", "bid_price_diff_10",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 
 from pyspark.sql import functions as F
@@ -44,3 +45,23 @@ def test_ingest_quarantines_and_is_repeatable(spark, sf001):
     assert_frames_match(second, first, key)
     bad = spark.read.parquet(f"{out}/quarantine")
     assert bad.filter("reason IS NULL").count() == 0
+
+
+def test_ingest_counts_rows_while_it_writes_them(spark, sf0001, tmp_path, caplog):
+    """Made-up defects on top of real rows: each is counted once, by the jobs that write the two tables."""
+    book = read_table(spark, sf0001, "auction_book").filter("seconds_in_bucket = 0").dropDuplicates(["stock_id", "date_id"])
+    rows = book.count()
+    later = book.withColumn("published_at", F.col("published_at") + F.expr("interval 1 hour"))
+    off_grid = book.withColumns({"seconds_in_bucket": F.lit(1), "row_id": F.concat_ws("_", "date_id", F.lit("1"), "stock_id")})
+    bad = book.withColumn("imbalance_buy_sell_flag", F.lit(None).cast("int"))
+    book.unionByName(later).unionByName(off_grid).unionByName(bad).write.parquet(str(tmp_path / "in/auction_book.parquet"))
+    spark.sparkContext.setJobGroup("ingest", "ingest")
+    try:
+        with caplog.at_level(logging.INFO, "closingbook.ingest"):
+            panel = ingest.ingest_auction_book(spark, str(tmp_path / "in"), out=str(tmp_path / "out"))
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("ingest")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert f"read={4 * rows} off_grid={rows} superseded={rows} quarantined={rows} written={rows}" in caplog.text
+    assert panel.count() == rows > 0
+    assert len(jobs) <= 3  # the quarantine, and the panel with its shuffle
