Tell only values near the quartiles apart in summaries (describe_columns)

Symptom: describe_columns spilled while it counted, shuffled and sorted every distinct value of every column to find three quartiles.
Evidence: With 1.5 GB of heap, 7.7 million snapshots spilled 3304 MB. On 1.9 million snapshots it shuffled 775 MB and used 477 CPU seconds a GB.
Fix: The pass that sums up the columns also finds approximate bounds of each quartile. Only values between them are ranked, the others just counted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 868 -> 775 s, shuffle 7.19 -> 2.31 GB, spill 0.08 -> 0.00 GB, read 2.56 -> 3.56 GB, longest task 18 -> 29 s, peak JVM execution memory of a task 872 -> 403 MB; at 6 GB of input CPU 3705 -> 1729 s, shuffle 36.89 -> 12.72 GB, spill 0.67 -> 0.00 GB, read 14.92 -> 21.36 GB, longest task 24 -> 38 s, peak JVM execution memory of a task 738 -> 436 MB; with hot keys, at 1 GB of input CPU 720 -> 734 s, shuffle 6.11 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 3.14 GB, longest task 13 -> 26 s, peak JVM execution memory of a task 705 -> 302 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closingbook.functions.arith import bias_corrected_kurt, bias_corrected_skew, norm_ppf_scalar
-from closingbook.operators.quantiles import exact_quantiles
+from closingbook.operators.quantiles import bounds, exact_quantiles
 
 C = F.col
 
@@ -27,17 +27,19 @@ def long_values(df: DataFrame, cols: list[str], value_type: str = "double") -> D
 
 def describe(df: DataFrame, cols: list[str]) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max per column."""
+    probs = [0.25, 0.5, 0.75]
     stats = long_values(df, cols).groupBy("column").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
-    )
-    quartiles = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
-    found = df.sparkSession.createDataFrame([(c, *(q or [None] * 3)) for c, q in quartiles.items()],
-                                            "column string, q25 double, q50 double, q75 double")
-    return stats.join(found, "column").select("column", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
+        bounds("value", probs).alias("bounds"),
+    ).collect()
+    quartiles = exact_quantiles(df, cols, probs, {r["column"]: r["bounds"] for r in stats})
+    return df.sparkSession.createDataFrame(
+        [(r["column"], r["count"], r["mean"], r["std"], r["min"], *(quartiles[r["column"]] or [None] * 3), r["max"]) for r in stats],
+        "column string, count bigint, mean double, std double, min double, q25 double, q50 double, q75 double, max double")
 
 
 def moments(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -4,6 +4,9 @@ Equal values are counted first, so a value that fills much of a column is one ro
 counted values are range-partitioned; totals per partition give each partition's first rank, and
 the wanted ranks are looked up inside the partitions that hold them. Only the values at those ranks
 reach the caller, at most two per probability. Interpolation is linear at position p·(n−1).
+
+A caller that passes over the columns anyway can take ``bounds`` of the quantiles along. Only the values between
+them are then told apart, so that few of a long column's values are counted, shuffled and sorted.
 """
 
 from __future__ import annotations
@@ -18,16 +21,34 @@ from pyspark.sql import functions as F
 from closingbook.session import job_path
 
 C = F.col
+ACCURACY = 10_000  # an approximate quantile is off by at most this part of the values
+MARGIN = 10 / ACCURACY
+
+
+def bounds(value: Column | str, probs: list[float]) -> Column:
+    """Aggregate: a value below and one above each quantile, in turn; null for short columns, which need none."""
+    sides = [min(max(p + side, 0.0), 1.0) for p in sorted(probs) for side in (-MARGIN, MARGIN)]
+    return F.when(F.count(value) > 10 / MARGIN, F.percentile_approx(value, sides, ACCURACY))
+
 
+def told_apart(value: Column, sides: list[float] | None) -> Column:
+    """Values between two ``bounds`` as they are; the others become the nearest bound below them, which keeps their order."""
+    if not sides:
+        return value
+    kept = F.lit(float("-inf"))
+    for low, high in zip(sides[::2], sides[1::2]):
+        kept = F.when(value < low, kept).otherwise(F.least(value, F.lit(high)))
+    return F.when(value.isNotNull(), kept)
 
-def values_at(df: DataFrame, cols: list[str], ranks_of: Callable[[int], set[int]]
+
+def values_at(df: DataFrame, cols: list[str], ranks_of: Callable[[int], set[int]], within: dict[str, list[float] | None] | None = None
               ) -> tuple[dict[str, int], dict[tuple[str, int], float]]:
     """How many values each column has, and its values at the 0-based ranks that ``ranks_of`` names for that number.
 
-    Nulls don't count; a column without values is absent from both.
+    Nulls don't count; a column without values is absent from both. ``within`` has the ``bounds`` of columns, if known.
     """
     spark = df.sparkSession
-    counted = df.select(*[C(c).cast("double").alias(c) for c in cols]).unpivot([], cols, "column", "value") \
+    counted = df.select(*[told_apart(C(c).cast("double"), (within or {}).get(c)).alias(c) for c in cols]).unpivot([], cols, "column", "value") \
         .filter(C("value").isNotNull()).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
     # Ranks depend on which partition a value fell into, so the partitions are frozen once.
     path = job_path(spark, "value_counts", fresh=True)
@@ -57,9 +78,13 @@ def values_at(df: DataFrame, cols: list[str], ranks_of: Callable[[int], set[int]
     return sizes, {(r["column"], r["rank"]): r["value"] for r in found.filter(C("rank").isNotNull()).collect()}
 
 
-def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[str, list[float] | None]:
-    """The quantiles of each column, nulls left out; None for a column without values."""
-    sizes, at = values_at(df, cols, lambda n: {f(p * (n - 1)) for p in probs for f in (math.floor, math.ceil)})
+def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], within: dict[str, list[float] | None] | None = None
+                    ) -> dict[str, list[float] | None]:
+    """The quantiles of each column, nulls left out; None for a column without values.
+
+    ``within`` has the ``bounds`` of these quantiles for each column, if the caller knows them.
+    """
+    sizes, at = values_at(df, cols, lambda n: {f(p * (n - 1)) for p in probs for f in (math.floor, math.ceil)}, within)
 
     def value(c: str, p: float) -> float:
         h = p * (sizes[c] - 1)

@@ -5,11 +5,12 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from closingbook.ml.features import add_model_features
-from closingbook.operators import joins, quantiles
+from closingbook.operators import joins, profile, quantiles
 from closingbook.plans.models import panel_by_stock
 from closingbook.plans.recipes import imbalance_features
 from closingbook.sources.schemas import SCHEMAS
@@ -35,6 +36,22 @@ def test_medians_count_values_far_from_the_middle_together(spark, monkeypatch):
     assert seen[0] < 300
 
 
+def test_a_summary_tells_only_values_near_the_quartiles_apart(spark, monkeypatch, tmp_path):
+    """Made-up columns: all values different, one value for most rows, few values, few rows with a value, none."""
+    n = 40_000
+    draw = np.random.default_rng(5).permutation(n)
+    rows = spark.createDataFrame(pd.DataFrame({"many": draw - 0.5 * n, "hot": np.where(draw % 3 == 0, draw, 7.0), "few": draw % 3 - 1.0,
+                                               "short": np.where(draw < 6, draw, np.nan), "none": np.nan})).repartition(5)
+    rows = rows.replace(float("nan"), None)
+    monkeypatch.setattr(quantiles, "job_path", lambda *_, **__: str(tmp_path / "counts"))
+    found = {r.column: r for r in profile.describe(rows, rows.columns).collect()}
+    for c, x in rows.toPandas().items():
+        x = x.dropna().astype(float)
+        want = [*np.percentile(x, [25, 50, 75]), x.min(), x.max()] if len(x) else [None] * 5
+        assert found[c]["count"] == len(x) and [found[c][k] for k in ("q25", "q50", "q75", "min", "max")] == pytest.approx(want)
+    assert spark.read.parquet(str(tmp_path / "counts")).count() < n / 50
+
+
 def test_statistics_of_stocks_are_broadcast(book):
     plan = joins.with_entity_stats(book)._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(r"strategy=broadcast", plan.split("\n")[1])
