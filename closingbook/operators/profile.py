Make the summarised columns once (describe_columns)

Symptom: describe_columns spilled twice for the same rows, since each of its two passes read and deduplicated the snapshot history anew.
Evidence: With 1.5 GB of heap, 7.7 million snapshots spilled 2741 MB, nearly the same in both passes. On 1.9 million snapshots it shuffled 420 MB.
Fix: The columns wait on disk between the passes and are dropped after the second. They take no memory from the tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 868 -> 775 s, shuffle 7.19 -> 2.31 GB, spill 0.08 -> 0.00 GB, read 2.56 -> 3.56 GB, longest task 18 -> 29 s, peak JVM execution memory of a task 872 -> 403 MB; at 6 GB of input CPU 3705 -> 1729 s, shuffle 36.89 -> 12.72 GB, spill 0.67 -> 0.00 GB, read 14.92 -> 21.36 GB, longest task 24 -> 38 s, peak JVM execution memory of a task 738 -> 436 MB; with hot keys, at 1 GB of input CPU 720 -> 734 s, shuffle 6.11 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 3.14 GB, longest task 13 -> 26 s, peak JVM execution memory of a task 705 -> 302 MB.

@@ -10,6 +10,7 @@ from __future__ import annotations
 import itertools
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,9 +27,14 @@ def long_values(df: DataFrame, cols: list[str], value_type: str = "double") -> D
 
 
 def describe(df: DataFrame, cols: list[str]) -> DataFrame:
-    """count, mean, sample std, min, interpolated quartiles and max per column."""
+    """count, mean, sample std, min, interpolated quartiles and max per column.
+
+    The columns are passed over twice. They wait on disk meanwhile: that leaves memory to the tasks, and what ``df`` shuffles
+    and sorts to make them is done once.
+    """
     probs = [0.25, 0.5, 0.75]
-    stats = long_values(df, cols).groupBy("column").agg(
+    values = df.select(*cols).persist(StorageLevel.DISK_ONLY)
+    stats = long_values(values, cols).groupBy("column").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
@@ -36,7 +42,8 @@ def describe(df: DataFrame, cols: list[str]) -> DataFrame:
         F.max("value").alias("max"),
         bounds("value", probs).alias("bounds"),
     ).collect()
-    quartiles = exact_quantiles(df, cols, probs, {r["column"]: r["bounds"] for r in stats})
+    quartiles = exact_quantiles(values, cols, probs, {r["column"]: r["bounds"] for r in stats})
+    values.unpersist()
     return df.sparkSession.createDataFrame(
         [(r["column"], r["count"], r["mean"], r["std"], r["min"], *(quartiles[r["column"]] or [None] * 3), r["max"]) for r in stats],
         "column string, count bigint, mean double, std double, min double, q25 double, q50 double, q75 double, max double")

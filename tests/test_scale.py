@@ -52,6 +52,13 @@ def test_a_summary_tells_only_values_near_the_quartiles_apart(spark, monkeypatch
     assert spark.read.parquet(str(tmp_path / "counts")).count() < n / 50
 
 
+def test_a_summary_makes_its_columns_once(spark, monkeypatch):
+    seen, plain = [], profile.exact_quantiles
+    monkeypatch.setattr(profile, "exact_quantiles", lambda df, *rest: seen.append(df.storageLevel) or plain(df, *rest))
+    assert profile.describe(spark.range(9), ["id"]).first().q50 == 4
+    assert seen[0].useDisk and not seen[0].useMemory
+
+
 def test_statistics_of_stocks_are_broadcast(book):
     plan = joins.with_entity_stats(book)._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(r"strategy=broadcast", plan.split("\n")[1])
